@@ -189,8 +189,16 @@ def normalize_books(snapshots: DataFrame) -> DataFrame:
 
 
 def book_version_order() -> list[Column]:
-    """Greatest retrieve_time first, then the latest landing, then the greatest hash."""
-    return [F.col("retrieve_time").desc(), F.col("landed_at").desc(), F.col("hash").desc()]
+    """Greatest retrieve_time first, then the latest landing, then the greatest hash.
+
+    Rows that still tie (one response landed twice with a field blanked) are
+    settled deterministically: a known market and asset first, then the
+    fuller book, so every run and every batch split picks the same row.
+    """
+    return [F.col("retrieve_time").desc(), F.col("landed_at").desc(),
+            F.col("hash").desc_nulls_last(), F.col("market_id").desc_nulls_last(),
+            F.col("asset_id").desc_nulls_last(), F.size("orderbook").desc(),
+            F.to_json("orderbook").desc()]
 
 
 def load_books(normalized: DataFrame, current: DataFrame | None = None) -> DataFrame:
