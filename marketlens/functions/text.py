@@ -12,10 +12,12 @@ def decimal_text(x: Column) -> Column:
     Spark renders very small or large doubles in E-notation; those go through a
     wide decimal and lose their trailing zeros instead.
     """
-    plain = x.cast("string")
+    # Spark's double-to-text is the shortest form, in E-notation exactly when
+    # 0 < |x| < 1e-3 or |x| >= 1e7.
+    plain_range = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7) | (x == 0)
     wide = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
     wide = F.regexp_replace(wide, r"\.$", ".0")
-    return F.when(plain.contains("E"), wide).otherwise(plain)
+    return F.when(plain_range, x.cast("string")).when(x.isNotNull(), wide)
 
 
 def price_key(price_text: Column) -> Column:

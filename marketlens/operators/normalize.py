@@ -198,7 +198,7 @@ def book_version_order() -> list[Column]:
     return [F.col("retrieve_time").desc(), F.col("landed_at").desc(),
             F.col("hash").desc_nulls_last(), F.col("market_id").desc_nulls_last(),
             F.col("asset_id").desc_nulls_last(), F.size("orderbook").desc(),
-            F.to_json("orderbook").desc()]
+            F.map_entries("orderbook").desc()]
 
 
 def load_books(normalized: DataFrame, current: DataFrame | None = None) -> DataFrame:
