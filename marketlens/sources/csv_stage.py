@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Whitespace is data here: leading and trailing spaces must survive the trip.
+# NULL is written as the \N marker so that it stays distinct from an empty text.
 CSV_OPTIONS = {
+    "nullValue": "\\N",
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
@@ -17,7 +19,7 @@ CSV_OPTIONS = {
 
 def write_csv_stage(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with UTF-8 CSV parts; every value is quoted so that commas,
-    quotes and newlines inside text survive, and NULL stays distinct from ''."""
+    quotes and newlines inside text survive; NULL is written as ``\\N``."""
     (df.write.mode("overwrite").options(**CSV_OPTIONS)
      .option("quoteAll", "true").csv(path))
 
