@@ -101,3 +101,36 @@ def approx_spread_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def approx_busiest_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ap.approx_busiest_tokens(C.snapshots(spark, landing_dir))
+
+
+def winner_classifier(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
+    """Chance that each token of a still-open market wins, from a model learned on the
+    book histories of resolved markets.
+
+    Falls back to the last mid (the market's own price) when the resolved set
+    does not hold both winners and losers, since no model can be learned then.
+    """
+    from marketlens.operators import classifier as cl
+    from marketlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    quotes = C.quotes(spark, landing_dir)
+    labels = cl.resolved_labels(C.entries(spark, landing_dir))
+    history = cl.token_features(quotes, F.col("retrieve_time") < F.col("market_end_date"))
+    # Model fitting makes many passes; cut the lineage once (into spark.checkpoint.dir)
+    # so each pass reads the small feature table instead of recomputing it.
+    training = history.join(labels, ["question_id", "token_id"]).dropna(subset=cl.FEATURES) \
+        .checkpoint(eager=True)
+    as_of_ts = F.timestamp_seconds(F.lit(as_of))
+    open_markets = (C.markets(spark, landing_dir)
+                    .where(F.timestamp_seconds("end_date_iso") > as_of_ts)
+                    .select("question_id", "question"))
+    current = (cl.token_features(quotes, F.col("retrieve_time") <= as_of_ts)
+               .join(open_markets, "question_id").dropna(subset=cl.FEATURES))
+    classes = training.select("label").distinct().limit(2).count()
+    if classes < 2:
+        scored = current.withColumn("win_probability", F.col("last_mid"))
+    else:
+        scored = cl.score_tokens(cl.fit_winner_model(training), current)
+    return scored.select("question_id", "question", "token_id", "outcome", "last_mid",
+                         "win_probability")

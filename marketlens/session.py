@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder: stored tables and "
             "stream checkpoints live under it")
     return path.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder named by ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/rdd-checkpoints"
+    sc.setCheckpointDir(path)
+    return path

@@ -191,3 +191,26 @@ def test_ladder_violations_brute_force(spark, sf001):
     got = {(r["low_question_id"], r["high_question_id"])
            for r in sentiment.btc_ladder_violations(spark, sf001).collect()}
     assert got == want
+
+
+def test_winner_model_beats_majority_class_on_held_out_markets(spark):
+    from marketlens.operators import classifier as cl
+    from marketlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    landing = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    quotes = C.quotes(spark, landing)
+    labels = cl.resolved_labels(C.entries(spark, landing))
+    data = (cl.token_features(quotes, F.col("retrieve_time") < F.col("market_end_date"))
+            .join(labels, ["question_id", "token_id"]).dropna(subset=cl.FEATURES).checkpoint())
+    held_out = F.abs(F.xxhash64("question_id")) % 5 == 0
+    model = cl.fit_winner_model(data.where(~held_out))
+    r = cl.score_tokens(model, data.where(held_out)).select(
+        F.avg(((F.col("win_probability") > 0.5).cast("double") == F.col("label")).cast("double")).alias("acc"),
+        F.avg("label").alias("rate")).first()
+    assert r["acc"] > max(r["rate"], 1 - r["rate"])
+
+
+def test_winner_classifier_scores_open_tokens(spark, sf001):
+    out = reports.winner_classifier(spark, sf001).collect()
+    assert all(0.0 <= r["win_probability"] <= 1.0 for r in out)
