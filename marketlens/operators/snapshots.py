@@ -32,10 +32,30 @@ def top_k(df: DataFrame, k: int, order: list[Column], name: str = "rank") -> Dat
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Every row numbered from 1 in ``order`` (which must be a total order).
+LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
+
 
-    Used for report lists whose size is bounded by one snapshot's markets; the
-    numbering window runs over that reduced result only.
+def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Every row numbered 1..n in ``order`` (a total order) without gathering the rows
+    in one task.
+
+    Rows are range-partitioned and sorted on ``order``; each row's place inside
+    its partition comes from ``monotonically_increasing_id`` (partition index in
+    the high bits).  The numbered rows are checkpointed into the shared folder,
+    so the per-partition counts (one row per partition) and the rows read the
+    same partitions; counts turn local places into global ranks.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    from marketlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_id", F.monotonically_increasing_id())
+                .checkpoint(eager=True)
+                .withColumn("_part", F.shiftrightunsigned("_id", LOCAL_BITS))
+                .withColumn("_local", F.col("_id").bitwiseAND((1 << LOCAL_BITS) - 1)))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .drop("_id", "_part", "_local", "_offset"))

@@ -148,3 +148,16 @@ def test_upsert_tie_break_is_deterministic(spark):
     rows = spark.createDataFrame([("k", 1, "a"), ("k", 1, "b"), ("j", 2, "c")], "key string, o int, v string")
     got = upsert(None, rows, ["key"], [F.col("o").desc(), F.col("v").desc()])
     assert sorted((r["key"], r["v"]) for r in got.collect()) == [("j", "c"), ("k", "b")]
+
+
+def test_ranked_numbers_rows_in_order_across_partitions(spark):
+    from marketlens.operators.snapshots import ranked
+    from marketlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") * 7919 % 5000).alias("v"), F.col("id").alias("k"))
+    out = ranked(df, [F.col("v").desc(), F.col("k").asc()]).collect()
+    got = sorted((r["rank"], r["v"]) for r in out)
+    want = list(enumerate(sorted((r["v"] for r in df.collect()), reverse=True), start=1))
+    assert got == want
