@@ -95,7 +95,9 @@ def type_markets(entries: DataFrame) -> DataFrame:
         "end_date_iso": iso_to_epoch("end_date_iso").alias("end_date_iso"),
         "minimum_tick_size": F.col("minimum_tick_size").cast("float").alias("minimum_tick_size"),
     }
-    out = [cols.get(c, F.col(c)) for c in MARKET_COLUMNS]
+    present = set(entries.columns)
+    needs = {f"token_{f}": "tokens" for f in TOKEN_FIELDS}
+    out = [cols.get(c, F.col(c)) for c in MARKET_COLUMNS if needs.get(c, c) in present]
     order = [F.col("fetched_at").alias("src_fetched_at"), F.col("page_id").alias("src_page_id"),
              F.col("position").alias("src_position")]
     return entries.select(*out, *order)

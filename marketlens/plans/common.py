@@ -32,8 +32,13 @@ def depth(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_landing(spark, landing_dir, "spot_depth")
 
 
-def entries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return market_entries(pages(spark, landing_dir))
+# Catalogue fields the quote tables and reports read (the rest are never scanned there).
+QUOTE_FIELDS = ("question_id", "question", "tags", "end_date_iso", "tokens", "accepting_orders",
+                "neg_risk", "neg_risk_market_id")
+
+
+def entries(spark: SparkSession, landing_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    return market_entries(pages(spark, landing_dir), fields)
 
 
 def markets_full(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -41,8 +46,15 @@ def markets_full(spark: SparkSession, landing_dir: str) -> DataFrame:
     return nz.load_markets(entries(spark, landing_dir))
 
 
-def markets(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return markets_full(spark, landing_dir).select(*MARKET_COLUMNS)
+def markets(spark: SparkSession, landing_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed markets; with ``fields`` only those catalogue fields are read and typed."""
+    typed = nz.load_markets(entries(spark, landing_dir, fields))
+    return typed.select(*[c for c in MARKET_COLUMNS if c in typed.columns])
+
+
+def catalogue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed markets restricted to the fields the quote tables and reports use."""
+    return markets(spark, landing_dir, QUOTE_FIELDS)
 
 
 def books_full(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -64,7 +76,7 @@ def spot(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def quotes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-token, per-run quotes joined to the catalogue (the price-tracker grain)."""
-    return bk.token_run_quotes(markets(spark, landing_dir), books(spark, landing_dir))
+    return bk.token_run_quotes(catalogue(spark, landing_dir), books(spark, landing_dir))
 
 
 def price_tracker(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -80,4 +92,4 @@ def arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def order_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bk.order_levels(markets(spark, landing_dir), books(spark, landing_dir))
+    return bk.order_levels(catalogue(spark, landing_dir), books(spark, landing_dir))

@@ -154,13 +154,13 @@ def load_spot(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def market_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bk.market_tokens(C.markets(spark, landing_dir))
+    return bk.market_tokens(C.catalogue(spark, landing_dir))
 
 
 def tagged_open_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return cat.tagged_open_markets(C.markets(spark, landing_dir), WATCHED_TAGS).select(
+    return cat.tagged_open_markets(C.catalogue(spark, landing_dir), WATCHED_TAGS).select(
         "question_id", "question")
 
 
 def open_token_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return cat.open_token_ids(cat.tagged_open_markets(C.markets(spark, landing_dir), WATCHED_TAGS))
+    return cat.open_token_ids(cat.tagged_open_markets(C.catalogue(spark, landing_dir), WATCHED_TAGS))

@@ -23,11 +23,11 @@ def arbitrage_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def multi_outcome_arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return arb.multi_outcome_arbitrage(C.markets(spark, landing_dir), C.best_asks(spark, landing_dir))
+    return arb.multi_outcome_arbitrage(C.catalogue(spark, landing_dir), C.best_asks(spark, landing_dir))
 
 
 def neg_risk_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return arb.neg_risk_groups(C.markets(spark, landing_dir), C.best_asks(spark, landing_dir))
+    return arb.neg_risk_groups(C.catalogue(spark, landing_dir), C.best_asks(spark, landing_dir))
 
 
 def token_movers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -76,11 +76,11 @@ def daily_market_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def implied_probability_sum(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.implied_probability_sum(C.price_tracker(spark, landing_dir), C.markets(spark, landing_dir))
+    return rp.implied_probability_sum(C.price_tracker(spark, landing_dir), C.catalogue(spark, landing_dir))
 
 
 def depth_near_touch(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.depth_near_touch(C.markets(spark, landing_dir), C.books(spark, landing_dir))
+    return rp.depth_near_touch(C.catalogue(spark, landing_dir), C.books(spark, landing_dir))
 
 
 def hourly_mid_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def hourly_mid_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def resolution_calibration(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.resolution_calibration(C.price_tracker(spark, landing_dir), C.markets(spark, landing_dir))
+    return rp.resolution_calibration(C.price_tracker(spark, landing_dir), C.catalogue(spark, landing_dir))
 
 
 def approx_distinct_tokens_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def winner_classifier(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_
     training = history.join(labels, ["question_id", "token_id"]).dropna(subset=cl.FEATURES) \
         .checkpoint(eager=True)
     as_of_ts = F.timestamp_seconds(F.lit(as_of))
-    open_markets = (C.markets(spark, landing_dir)
+    open_markets = (C.catalogue(spark, landing_dir)
                     .where(F.timestamp_seconds("end_date_iso") > as_of_ts)
                     .select("question_id", "question"))
     current = (cl.token_features(quotes, F.col("retrieve_time") <= as_of_ts)

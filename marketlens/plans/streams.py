@@ -45,7 +45,7 @@ def stream_price_tracker(spark: SparkSession, landing_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     store, ckpt = _stream_store(spark, landing_dir, "price_tracker")
     st.run_stream(spark, st.landing_source(landing_dir, "book_snapshots"), "book_snapshots", ckpt,
-                  st.price_tracker_handler(store, lambda: C.markets(spark, landing_dir)),
+                  st.price_tracker_handler(store, lambda: C.catalogue(spark, landing_dir)),
                   max_files_per_trigger)
     return store.read("price_tracker").select(*PRICE_TRACKER_COLUMNS)
 
@@ -54,7 +54,7 @@ def stream_arbitrage_alerts(spark: SparkSession, landing_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     store, ckpt = _stream_store(spark, landing_dir, "arbitrage_alerts")
     st.run_stream(spark, st.landing_source(landing_dir, "book_snapshots"), "book_snapshots", ckpt,
-                  st.arbitrage_alerts_handler(store, lambda: C.markets(spark, landing_dir)),
+                  st.arbitrage_alerts_handler(store, lambda: C.catalogue(spark, landing_dir)),
                   max_files_per_trigger)
     return store.read("arbitrage_alerts").select(*st.ALERT_COLUMNS)
 

@@ -36,7 +36,7 @@ def derived_tables(markets: DataFrame, books: DataFrame) -> dict[str, DataFrame]
 
 def _store_one(spark: SparkSession, landing_dir: str, name: str, columns: list[str]) -> DataFrame:
     store = C.warehouse(spark, landing_dir)
-    df = derived_tables(C.markets(spark, landing_dir), C.books(spark, landing_dir))[name]
+    df = derived_tables(C.catalogue(spark, landing_dir), C.books(spark, landing_dir))[name]
     return store.replace(name, df, PARTITION_COLUMN).select(*columns)
 
 
@@ -68,7 +68,7 @@ def latest_snapshot_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The newest run is found on the per-run quotes, and only its books are unnested.
     """
-    markets, books = C.markets(spark, landing_dir), C.books(spark, landing_dir)
+    markets, books = C.catalogue(spark, landing_dir), C.books(spark, landing_dir)
     newest = bk.token_run_quotes(markets, books).select(F.max("retrieve_time")).scalar()
     latest_books = books.where(F.timestamp_seconds("retrieve_time") == newest)
     return bk.order_levels(markets, latest_books)

@@ -36,19 +36,29 @@ def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spread(spark.read.schema(LANDING[name]).parquet(landing_path(landing_dir, name)))
 
 
-def market_entries(pages: DataFrame) -> DataFrame:
+def market_entries(pages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per element of ``data`` of every page, with ``page_id``, ``fetched_at``
     and the element's 1-based ``position``; pages without data add nothing.
 
     Also carries ``landed_at`` so that incremental loads can order arrivals.
+    With ``fields``, only those entry fields are read: each is taken as its own
+    array (``data.<field>``) and the arrays are zipped back, which lets the
+    Parquet scan skip every other nested field (long descriptions, images).
     """
-    exploded = pages.select(
-        "page_id", "fetched_at", "landed_at",
-        F.posexplode("data").alias("pos", "entry"))
-    fields = [F.col("entry")[f.name].alias(f.name) for f in MARKET_ENTRY.fields]
+    if fields is None:
+        exploded = pages.select(
+            "page_id", "fetched_at", "landed_at",
+            F.posexplode("data").alias("pos", "entry"))
+        names = [f.name for f in MARKET_ENTRY.fields]
+    else:
+        names = [f.name for f in MARKET_ENTRY.fields if f.name in fields]
+        zipped = F.arrays_zip(*[F.col(f"data.{n}").alias(n) for n in names])
+        exploded = pages.select(
+            "page_id", "fetched_at", "landed_at", F.posexplode(zipped).alias("pos", "entry"))
+    cols = [F.col("entry")[n].alias(n) for n in names]
     return exploded.select(
         "page_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
-        *fields, "landed_at")
+        *cols, "landed_at")
 
 
 def read_market_pages(pages: DataFrame) -> DataFrame:
