@@ -225,3 +225,53 @@ def load_spot(depth: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Spot levels keyed by (pair, retrieve_time, side, price): the latest landing wins,
     then the greatest last_update_id, then the later list position."""
     return upsert(current, spot_batch(depth), SPOT_KEY, spot_version_order())
+
+
+def type_books_raw(raw: DataFrame) -> DataFrame:
+    """Typed books from the all-text ``books_raw`` table (``market`` becomes ``market_id``)."""
+    return raw.select(
+        "token_id", F.col("market").alias("market_id"), "asset_id",
+        F.col("timestamp_unix").try_cast("bigint").alias("timestamp_unix"),
+        F.col("retrieve_time").try_cast("bigint").alias("retrieve_time"), "side",
+        F.from_json("orderbook", "map<string,double>").alias("orderbook"), "hash")
+
+
+def type_spot_raw(raw: DataFrame) -> DataFrame:
+    """Typed spot levels from the all-text ``spot_raw`` table."""
+    return raw.select(
+        "currency_pair", F.col("retrieve_time").try_cast("bigint").alias("retrieve_time"), "side",
+        F.col("price").try_cast("double").alias("price"),
+        F.col("volume").try_cast("double").alias("volume"))
+
+
+def type_markets_raw(raw: DataFrame) -> DataFrame:
+    """Typed markets from the all-text ``markets_raw`` table."""
+    from marketlens.schemas import TOKEN
+
+    casts = {
+        **{c: F.col(c).try_cast("boolean") for c in (
+            "accepting_orders", "active", "archived", "closed", "enable_order_book",
+            "is_50_50_outcome", "neg_risk", "notifications_enabled")},
+        "accepting_order_timestamp": F.col("accepting_order_timestamp").try_cast("bigint"),
+        "end_date_iso": F.col("end_date_iso").try_cast("bigint"),
+        **{c: F.col(c).try_cast("int") for c in (
+            "maker_base_fee", "taker_base_fee", "minimum_order_size", "seconds_delay")},
+        "minimum_tick_size": F.col("minimum_tick_size").try_cast("float"),
+        "tags": F.from_json("tags", "array<string>"),
+        "tokens": F.from_json("tokens", f"array<{TOKEN.simpleString()}>"),
+    }
+    return raw.select(*[casts.get(c, F.col(c)).alias(c) for c in MARKET_COLUMNS])
+
+
+def normalize_tags(tags: Column) -> Column:
+    """Tags given as text in either list form, ``['a', 'b']`` or ``{"a","b"}``, as an array.
+
+    Anything else is NULL and so matches no tag.
+    """
+    text = F.trim(tags)
+    quoted = F.regexp_extract_all(text, F.lit(r"""['"]([^'"]*)['"]"""), F.lit(1))
+    bare = F.transform(F.split(F.regexp_extract(text, r"^\{(.*)\}$", 1), ","), lambda x: F.trim(x))
+    braces = F.when(F.regexp_extract(text, r"^\{(.*)\}$", 1) == "", F.array().cast("array<string>")) \
+        .otherwise(F.when(text.contains('"'), quoted).otherwise(bare))
+    return (F.when(text.rlike(r"^\[.*\]$"), F.coalesce(F.from_json(text, "array<string>"), quoted))
+             .when(text.rlike(r"^\{.*\}$"), braces))

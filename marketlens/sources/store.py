@@ -21,8 +21,13 @@ PARTITION_COLUMN = "snapshot_date"
 
 
 def default_root(spark: SparkSession, name: str) -> str:
-    """A folder for stored tables under the cluster's shared checkpoint folder."""
-    return f"{shared_dir(spark)}/marketlens/{name}"
+    """A folder for stored tables under the cluster's shared checkpoint folder.
+
+    The session setting ``marketlens.namespace`` (default ``default``) keeps
+    separate deployments, or separate test runs, apart.
+    """
+    namespace = spark.conf.get("marketlens.namespace", "default")
+    return f"{shared_dir(spark)}/marketlens/{namespace}/{name}"
 
 
 class TableStore:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests.
+"""Expected-answer SQL (DuckDB dialect) stating what the jobs return, used by the tests.
 
 Each ``<job>.sql`` file beside this module computes one job's answer over the
 landing tables registered as views ``market_pages``, ``book_snapshots`` and
@@ -17,7 +17,7 @@ def _text(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> self-contained SQL text for every job with a reference query."""
+    """Job name -> self-contained SQL text for every job with an expected-answer query."""
     common = _text("_common.sql")
     out = {}
     for item in resources.files(__name__).iterdir():

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, exact round trips or stated
+"""Jobs without expected-answer SQL, checked against brute force, exact round trips or stated
 bounds on the landing tables and on hand-built rows."""
 
 from __future__ import annotations

@@ -161,3 +161,42 @@ def test_ranked_numbers_rows_in_order_across_partitions(spark):
     got = sorted((r["rank"], r["v"]) for r in out)
     want = list(enumerate(sorted((r["v"] for r in df.collect()), reverse=True), start=1))
     assert got == want
+
+
+def test_raw_text_tables_type_back_exactly(spark, sf001):
+    from marketlens.plans import common as C
+    from marketlens.schemas import BOOK_COLUMNS, MARKET_COLUMNS, SPOT_COLUMNS
+    from marketlens.sources.store import as_text
+    from tests.compare import norm
+
+    def same(a, b):
+        return sorted((norm(tuple(r)) for r in a.collect()), key=repr) == \
+            sorted((norm(tuple(r)) for r in b.collect()), key=repr)
+
+    books = C.books(spark, sf001)
+    assert same(nz.type_books_raw(as_text(books, {"market_id": "market"})), books.select(*BOOK_COLUMNS))
+    spot = C.spot(spark, sf001)
+    assert same(nz.type_spot_raw(as_text(spot)), spot.select(*SPOT_COLUMNS))
+    markets = C.markets(spark, sf001)
+    assert same(nz.type_markets_raw(as_text(markets)), markets.select(*MARKET_COLUMNS))
+
+
+def test_normalize_tags_forms(spark):
+    texts = ["['Sports', 'NBA']", '{"Sports","NBA"}', "{Sports,NBA}", '["Sports", "NBA"]', "{}",
+             "Sports", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(nz.normalize_tags(F.col("t"))).collect()]
+    assert got == [["Sports", "NBA"]] * 4 + [[], None, None]
+
+
+def test_format_report(spark):
+    import datetime as dt
+    from marketlens.operators.display import format_report
+
+    df = spark.createDataFrame(
+        [("Q?", ["a", "b"], 0.7, 0.2, 10.0, dt.datetime(2026, 11, 30, 12, 0))],
+        "question string, tags array<string>, yes_price double, no_price double, "
+        "guaranteed_profit_percentage double, market_end_date timestamp")
+    row = format_report(df).first().asDict()
+    assert row == {"Question": "Q?", "Tags": "a, b", "Yes Price": "0.700", "No Price": "0.200",
+                   "Guaranteed Profit": "10.00%", "Market End Date": "2026-11-30 12:00:00 UTC"}
