@@ -14,7 +14,7 @@ from marketlens.plans import common as C
 from marketlens.schemas import BOOK_COLUMNS, BOOK_KEY, MARKET_COLUMNS, SPOT_COLUMNS, SPOT_KEY
 from marketlens.sources import csv_stage
 from marketlens.sources import landing as ld
-from marketlens.sources.store import as_text, assert_unique_key, upsert
+from marketlens.sources.store import as_text, assert_unique_key, upsert_partitions
 
 
 def read_market_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -96,9 +96,11 @@ def store_markets(store, markets_batch: DataFrame, batch_id: int | None = None)
     """Upserts typed markets into ``markets`` and their text form into ``markets_raw``."""
     current = store.read_or_none("markets")
     merged = nz.merge_markets(current, markets_batch)
-    raw = as_text(merged.select(*MARKET_COLUMNS, *nz.MARKET_ORDER_COLUMNS),
+    typed = store.stage("markets", merged)
+    stored = store.spark.read.parquet(typed[1])
+    raw = as_text(stored.select(*MARKET_COLUMNS, *nz.MARKET_ORDER_COLUMNS),
                   keep=nz.MARKET_ORDER_COLUMNS)
-    store.replace_many({"markets": merged, "markets_raw": raw}, batch_id=batch_id)
+    store.commit({"markets": typed, "markets_raw": store.stage("markets_raw", raw)}, batch_id)
 
 
 def load_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -113,14 +115,18 @@ def load_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
 def store_books(store, normalized: DataFrame, batch_id: int | None = None) -> None:
     """Upserts normalised books into ``books`` (partitioned by book date) and ``books_raw``."""
     current = store.read_or_none("books")
-    if current is not None:
-        current = current.drop("snapshot_date")
-    merged = nz.load_books(normalized, current).withColumn(
-        "snapshot_date", F.to_date(F.timestamp_seconds("timestamp_unix")))
-    raw = as_text(merged.select(*BOOK_COLUMNS, "landed_at", "snapshot_date"),
+    batch = normalized.withColumn("snapshot_date", F.to_date(F.timestamp_seconds("timestamp_unix")))
+    merged = upsert_partitions(current, batch, BOOK_KEY, nz.book_version_order())
+    store.commit(stage_books(store, merged), batch_id)
+
+
+def stage_books(store, merged: DataFrame) -> dict:
+    """Stages merged books and their text twin (built from the staged files)."""
+    typed = store.stage("books", merged, "snapshot_date")
+    stored = store.spark.read.parquet(typed[1])
+    raw = as_text(stored.select(*BOOK_COLUMNS, "landed_at", "snapshot_date"),
                   {"market_id": "market"}, keep=("landed_at", "snapshot_date"))
-    store.replace_many({"books": merged, "books_raw": raw},
-                       {"books": "snapshot_date", "books_raw": "snapshot_date"}, batch_id=batch_id)
+    return {"books": typed, "books_raw": store.stage("books_raw", raw, "snapshot_date")}
 
 
 def load_books(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -135,13 +141,12 @@ def load_books(spark: SparkSession, landing_dir: str) -> DataFrame:
 def store_spot(store, batch: DataFrame, batch_id: int | None = None) -> None:
     """Upserts parsed spot levels into ``spot`` and ``spot_raw``, partitioned by date."""
     current = store.read_or_none("spot")
-    if current is not None:
-        current = current.drop("snapshot_date")
-    merged = upsert(current, batch, SPOT_KEY, nz.spot_version_order()).withColumn(
-        "snapshot_date", F.to_date(F.timestamp_seconds("retrieve_time")))
-    raw = as_text(merged.select(*SPOT_COLUMNS, "snapshot_date"), keep=("snapshot_date",))
-    store.replace_many({"spot": merged, "spot_raw": raw},
-                       {"spot": "snapshot_date", "spot_raw": "snapshot_date"}, batch_id=batch_id)
+    batch = batch.withColumn("snapshot_date", F.to_date(F.timestamp_seconds("retrieve_time")))
+    merged = upsert_partitions(current, batch, SPOT_KEY, nz.spot_version_order())
+    typed = store.stage("spot", merged, "snapshot_date")
+    stored = store.spark.read.parquet(typed[1])
+    raw = as_text(stored.select(*SPOT_COLUMNS, "snapshot_date"), keep=("snapshot_date",))
+    store.commit({"spot": typed, "spot_raw": store.stage("spot_raw", raw, "snapshot_date")}, batch_id)
 
 
 def load_spot(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -70,6 +70,23 @@ class TableStore:
         cur = self.current()
         return self.spark.read.parquet(cur[name][1]) if name in cur else None
 
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None,
+              staged: dict[str, tuple[int, str]] | None = None) -> tuple[int, str]:
+        """Write ``df`` as the next version of ``name`` without making it visible.
+
+        Returns ``(version, path)``; pass a list of these to ``commit``.  A job can
+        read a staged path to build further tables from it instead of recomputing.
+        """
+        cur = self.current()
+        version = cur.get(name, (0, None))[0] + 1
+        return version, self._stage(name, version, df, partition_by)
+
+    def commit(self, staged: dict[str, tuple[int, str]], batch_id: int | None = None) -> None:
+        """Make every staged version visible with one commit record."""
+        records = [(name, v, path, batch_id) for name, (v, path) in staged.items()]
+        (self.spark.createDataFrame(records, COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").json(self.log_path))
+
     def _stage(self, name: str, version: int, df: DataFrame,
                partition_by: str | None) -> str:
         path = f"{self.root}/{name}/v{version:08d}"
@@ -119,6 +136,23 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str],
             .where(F.col("_pick") == 1).drop("_pick"))
 
 
+def upsert_partitions(target: DataFrame | None, batch: DataFrame, keys: list[str],
+                      order: list[Column], partition_col: str = PARTITION_COLUMN) -> DataFrame:
+    """``upsert`` restricted to the partitions the batch touches.
+
+    ``partition_col`` must be derived from key columns, so a key never spans two
+    partitions.  Stored partitions without batch rows pass through untouched
+    (no shuffle, no sort); only the touched ones are merged.  The touched dates
+    are one row per day in the batch, so their broadcast is bounded.
+    """
+    if target is None:
+        return upsert(None, batch, keys, order)
+    dates = F.broadcast(batch.select(partition_col).distinct())
+    touched = target.join(dates, partition_col, "left_semi")
+    untouched = target.join(dates, partition_col, "left_anti")
+    return untouched.unionByName(upsert(touched, batch, keys, order))
+
+
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys held by more than one row, or with a NULL part, with their row count ``n``."""
     any_null = None

@@ -11,10 +11,10 @@ from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
 from marketlens.operators import normalize as nz
 from marketlens.operators import sentiment as se
-from marketlens.plans.ingest import store_books, store_markets, store_spot
-from marketlens.schemas import BOOK_COLUMNS, LANDING, PRICE_TRACKER_COLUMNS, SPOT_COLUMNS
+from marketlens.plans.ingest import stage_books, store_books, store_markets, store_spot
+from marketlens.schemas import BOOK_COLUMNS, BOOK_KEY, LANDING, PRICE_TRACKER_COLUMNS, SPOT_COLUMNS, SPOT_KEY
 from marketlens.sources.landing import market_entries
-from marketlens.sources.store import PARTITION_COLUMN, TableStore, upsert
+from marketlens.sources.store import PARTITION_COLUMN, TableStore, upsert_partitions
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -68,10 +68,9 @@ def _merge_books(store: TableStore, batch: DataFrame):
     stored row of its key that belonged to another run (the book moves).
     """
     current = store.read_or_none("books")
-    if current is not None:
-        current = current.drop(PARTITION_COLUMN)
-    normalized = nz.normalize_books(batch)
-    merged = nz.load_books(normalized, current)
+    normalized = nz.normalize_books(batch).withColumn(
+        PARTITION_COLUMN, F.to_date(F.timestamp_seconds("timestamp_unix")))
+    merged = upsert_partitions(current, normalized, BOOK_KEY, nz.book_version_order())
     touched = normalized.select("token_id", "retrieve_time")
     if current is not None:
         moved_from = current.join(normalized.select("token_id", "timestamp_unix", "side").distinct(),
@@ -89,17 +88,17 @@ def price_tracker_handler(store: TableStore, markets: Callable[[], DataFrame]) -
     are recomputed, and both tables are committed together."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged, touched = _merge_books(store, batch)
-        books = merged.select(*BOOK_COLUMNS)
+        staged = stage_books(store, merged)
+        books = store.spark.read.parquet(staged["books"][1]).select(*BOOK_COLUMNS)
         fresh = bk.price_tracker(bk.token_run_quotes(
             markets(), books.join(touched, ["token_id", "retrieve_time"], "left_semi")))
         touched_ts = touched.select("token_id", F.timestamp_seconds("retrieve_time").alias("retrieve_time"))
         old = store.read_or_none("price_tracker")
         tracker = fresh if old is None else old.drop(PARTITION_COLUMN).join(
             touched_ts, ["token_id", "retrieve_time"], "left_anti").unionByName(fresh)
-        store.replace_many(
-            {"books": merged.withColumn(PARTITION_COLUMN, F.to_date(F.timestamp_seconds("timestamp_unix"))),
-             "price_tracker": _with_date(tracker.select(*PRICE_TRACKER_COLUMNS))},
-            {"books": PARTITION_COLUMN, "price_tracker": PARTITION_COLUMN}, batch_id=batch_id)
+        staged["price_tracker"] = store.stage(
+            "price_tracker", _with_date(tracker.select(*PRICE_TRACKER_COLUMNS)), PARTITION_COLUMN)
+        store.commit(staged, batch_id)
     return handle
 
 
@@ -115,7 +114,8 @@ def arbitrage_alerts_handler(store: TableStore, markets: Callable[[], DataFrame]
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged, touched = _merge_books(store, batch)
-        books = merged.select(*BOOK_COLUMNS)
+        staged = stage_books(store, merged)
+        books = store.spark.read.parquet(staged["books"][1]).select(*BOOK_COLUMNS)
         listed = bk.listed_tokens(markets()).select("question_id", "token_id")
         touched_q = touched.join(listed, "token_id").select("question_id", "retrieve_time").distinct()
         run_tokens = touched_q.join(listed, "question_id").select("token_id", "retrieve_time").distinct()
@@ -127,10 +127,9 @@ def arbitrage_alerts_handler(store: TableStore, markets: Callable[[], DataFrame]
         old = store.read_or_none("arbitrage_alerts")
         alerts = flagged if old is None else old.drop(PARTITION_COLUMN).join(
             touched_ts, ["question_id", "retrieve_time"], "left_anti").unionByName(flagged)
-        store.replace_many(
-            {"books": merged.withColumn(PARTITION_COLUMN, F.to_date(F.timestamp_seconds("timestamp_unix"))),
-             "arbitrage_alerts": _with_date(alerts.select(*ALERT_COLUMNS))},
-            {"books": PARTITION_COLUMN, "arbitrage_alerts": PARTITION_COLUMN}, batch_id=batch_id)
+        staged["arbitrage_alerts"] = store.stage(
+            "arbitrage_alerts", _with_date(alerts.select(*ALERT_COLUMNS)), PARTITION_COLUMN)
+        store.commit(staged, batch_id)
     return handle
 
 
@@ -145,14 +144,14 @@ def spot_hourly_handler(store: TableStore) -> Handler:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = store.read_or_none("spot")
-        if current is not None:
-            current = current.drop(PARTITION_COLUMN)
-        levels = nz.spot_batch(batch)
-        merged = upsert(current, levels, ["currency_pair", "retrieve_time", "side", "price"],
-                        nz.spot_version_order())
+        levels = nz.spot_batch(batch).withColumn(
+            PARTITION_COLUMN, F.to_date(F.timestamp_seconds("retrieve_time")))
+        merged = upsert_partitions(current, levels, SPOT_KEY, nz.spot_version_order())
+        staged = {"spot": store.stage("spot", merged, PARTITION_COLUMN)}
+        spot = store.spark.read.parquet(staged["spot"][1]).select(*SPOT_COLUMNS)
         snaps = levels.select("currency_pair", "retrieve_time").distinct()
         fresh_mids = se.spot_mid_prices(
-            merged.select(*SPOT_COLUMNS).join(snaps, ["currency_pair", "retrieve_time"], "left_semi"))
+            spot.join(snaps, ["currency_pair", "retrieve_time"], "left_semi"))
         snaps_ts = snaps.select("currency_pair", F.timestamp_seconds("retrieve_time").alias("orderbook_ts"))
         old_mids = store.read_or_none("spot_mids")
         mids = fresh_mids if old_mids is None else old_mids.drop(PARTITION_COLUMN).join(
@@ -164,12 +163,10 @@ def spot_hourly_handler(store: TableStore) -> Handler:
         old_bars = store.read_or_none("spot_mid_bars")
         bars = fresh_bars if old_bars is None else old_bars.drop(PARTITION_COLUMN).join(
             hours, ["currency_pair", "hour_start"], "left_anti").unionByName(fresh_bars)
-        store.replace_many(
-            {"spot": _with_date(merged, F.timestamp_seconds("retrieve_time")),
-             "spot_mids": _with_date(mids, "orderbook_ts"),
-             "spot_mid_bars": _with_date(bars.select(*BAR_COLUMNS), "hour_start")},
-            {"spot": PARTITION_COLUMN, "spot_mids": PARTITION_COLUMN, "spot_mid_bars": PARTITION_COLUMN},
-            batch_id=batch_id)
+        staged["spot_mids"] = store.stage("spot_mids", _with_date(mids, "orderbook_ts"), PARTITION_COLUMN)
+        staged["spot_mid_bars"] = store.stage(
+            "spot_mid_bars", _with_date(bars.select(*BAR_COLUMNS), "hour_start"), PARTITION_COLUMN)
+        store.commit(staged, batch_id)
     return handle
 
 
