@@ -7,7 +7,6 @@ second run resumes from the checkpoint and, with nothing new, changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.plans import common as C
 from marketlens.schemas import BOOK_COLUMNS, MARKET_COLUMNS, PRICE_TRACKER_COLUMNS, SPOT_COLUMNS
