@@ -6,10 +6,14 @@ holds ``documents``, ``embeddings`` and ``pages`` as Parquet.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import content_sort, line_spread, source_mix
+from marketlens.llm import byte_bpe, content_sort, line_spread, rank_profiles, source_mix, token_files
+from marketlens.session import shared_dir
 
 
 def table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -31,3 +35,28 @@ def source_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     mixed = source_mix.mix_copies(table(spark, corpus_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+
+    Documents whose CRC-32 of the id leaves 2 when divided by 4 are held out of learning.
+    """
+    docs = table(spark, corpus_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = rank_profiles.learn(docs.where(~held_out))
+    return rank_profiles.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles,
+                                 score_col="score").drop("text")
+
+
+def byte_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text they decode to."""
+    return byte_bpe.round_trip(table(spark, corpus_dir, "documents"), byte_bpe.default_rank_file())
+
+
+def token_index(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Writes the token files of all documents and lists what they hold."""
+    path = f"{shared_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(table(spark, corpus_dir, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path, with_ids=False)
