@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, content_sort, line_spread, rank_profiles, source_mix, token_files
+from marketlens.llm import (bag_minhash, byte_bpe, content_sort, line_spread, quantised_links, rank_profiles,
+                             source_mix, token_files)
 from marketlens.session import shared_dir
 
 
@@ -60,3 +61,13 @@ def token_index(spark: SparkSession, corpus_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(table(spark, corpus_dir, "documents"), path, tokenizer)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return bag_minhash.near_groups(table(spark, corpus_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding with its links of cosine 0.9 or more and their component."""
+    return quantised_links.similar_vectors(table(spark, corpus_dir, "embeddings"))
