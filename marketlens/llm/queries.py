@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (bag_minhash, byte_bpe, content_sort, line_spread, quantised_links, rank_profiles,
+from marketlens.llm import (bag_minhash, byte_bpe, content_sort, line_spread, main_text, quantised_links, rank_profiles,
                              source_mix, token_files)
 from marketlens.session import shared_dir
 
@@ -71,3 +71,10 @@ def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every embedding with its links of cosine 0.9 or more and their component."""
     return quantised_links.similar_vectors(table(spark, corpus_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, corpus_dir, "pages")
+    texts = main_text.extract_main_text(pages.select("page_id", "url", "html"), main_text.train(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
