@@ -175,6 +175,17 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str
                      f"`{ids_col}` array<int>", docs.columns, text_col, pattern)
 
 
+def encode_checked(docs: DataFrame, rank_file: str, text_col: str = "text",
+                   pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The input rows with ``token_ids`` and ``decoded_sha256``, the digest of the bytes they decode to."""
+    def row(own: BytePairEncoder, text: str) -> tuple[list[int], str]:
+        ids = own.encode(text)
+        return ids, hashlib.sha256(own.decode(ids)).hexdigest()
+
+    return map_texts(docs, rank_file, row, {"token_ids": pa.list_(pa.int32()), "decoded_sha256": pa.string()},
+                     "token_ids array<int>, decoded_sha256 string", docs.columns, text_col, pattern)
+
+
 def decode(rows: DataFrame, rank_file: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
     """The input rows with the text of their token ids added; NULL ids give NULL."""
     shared = rows.sparkSession.sparkContext.broadcast(read_ranks(rank_file))

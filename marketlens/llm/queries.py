@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return content_sort.exact_groups(table(spark, corpus_dir, "documents"))
 
 
+def exact_copies_sql() -> str:
+    """DuckDB SQL that states what :func:`exact_copies` returns."""
+    return resources.files(__package__).joinpath("exact_copies.sql").read_text(encoding="utf-8")
+
+
 def source_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     mixed = source_mix.mix_copies(table(spark, corpus_dir, "documents"))

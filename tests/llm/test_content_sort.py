@@ -1,5 +1,3 @@
-from importlib import resources
-
 import duckdb
 
 from marketlens.llm import queries
@@ -44,6 +42,5 @@ def test_dropping_keeps_columns_and_one_row_a_group(make_docs):
 def test_query_equals_sql(spark, sf001):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW documents AS SELECT * FROM '{sf001}/documents.parquet'")
-    sql = resources.files("marketlens.llm").joinpath("exact_copies.sql").read_text()
     got = sorted(tuple(r) for r in queries.exact_copies(spark, sf001).collect())
-    assert got == sorted(con.sql(sql).fetchall())
+    assert got == sorted(con.sql(queries.exact_copies_sql()).fetchall())
