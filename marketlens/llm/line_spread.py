@@ -15,9 +15,13 @@ SKETCH_BITS = 10
 NEAR = 0.15  # over four standard errors of a sketch with 2^10 registers
 
 
-def line_key(line: Column) -> Column:
-    """128 bits that stand for a line without its outer white space."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+def bare(line: Column) -> Column:
+    """The line without ASCII white space around it."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
+def line_key(bare: Column) -> Column:
+    """128 bits that stand for a line."""
     return F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(F.lit(1), bare).alias("b"))
 
 
@@ -25,7 +29,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFr
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
     split = docs.select(F.col(id_col).alias("_id"), site.alias("_site"),
                         F.explode(F.split(F.col(text_col), "\n")).alias("_line"))
-    return split.where(F.col("_line").rlike(r"\S")).select("_id", "_site", line_key(F.col("_line")).alias("_key"))
+    return split.select("_id", "_site", bare(F.col("_line")).alias("_line")).where("_line <> ''") \
+        .select("_id", "_site", line_key(F.col("_line")).alias("_key"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -59,7 +64,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .groupBy("_id").agg(F.collect_set("_key").alias("_hits")))
     joined = docs.join(hits, F.col(id_col).eqNullSafe(F.col("_id")), "left")
     parts = F.split(F.col(text_col), "\n")
-    left = F.filter(parts, lambda x: ~(x.rlike(r"\S") & F.array_contains(F.col("_hits"), line_key(x))))
+    left = F.filter(parts, lambda x: ~F.array_contains(F.col("_hits"), line_key(bare(x))))
     cleaned = joined.withColumn("_left", F.when(F.col("_hits").isNotNull(), left))
     changed = F.col("_left").isNotNull()
     columns = [F.when(changed, F.array_join("_left", "\n")).otherwise(F.col(c)).alias(c)
