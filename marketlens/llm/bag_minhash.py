@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -34,6 +34,7 @@ MAX_POINTS = 64
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x100000001B3
 WORDS_AT_ONCE = 1 << 16
+BLOCK_ELEMENTS = 2_000_000
 
 _word_byte = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _turns = np.array([pow(0x2545F4914F6CDD1D, i + 1, 1 << 64) for i in range(SHINGLE)], np.uint64)
@@ -129,11 +130,39 @@ def bands(best: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two multisets."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared))
+def elements(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The multiset as a sorted set, in which the second copy of a shingle differs from the first."""
+    copy = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    return np.sort(mix(np.repeat(values, weights) + GOLDEN * copy.astype(np.uint64)))
+
+
+def overlap(a: np.ndarray, b: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two multisets, given as their elements."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared / (len(a) + len(b) - shared)
+
+
+def links_between(components: np.ndarray, sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Pairs of places that link different components, one for each two components and place.
+
+    Every set outside the most frequent component is compared with all others at
+    once, by counting who else holds its elements.
+    """
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    _, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(at, kind="stable")]
+    first = np.cumsum(n) - n
+    names, many = np.unique(components, return_counts=True)
+    found = []
+    for x in np.flatnonzero(components != names[np.argmax(many)]):
+        own = at[ends[x] - sizes[x]:ends[x]]
+        length = n[own]
+        places = np.arange(length.sum()) + np.repeat(first[own] - np.cumsum(length) + length, length)
+        shared = np.bincount(holders[places], minlength=len(sets))
+        near = np.flatnonzero((shared >= threshold * (sizes[x] + sizes - shared)) & (components != components[x]))
+        found += [(x, near[i]) for i in np.unique(components[near], return_index=True)[1]]
+    return found
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,19 +177,93 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "digest", "bands"])
 
 
-def _compare(threshold: float):
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [elements(*shingles(text)).tobytes() for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["node", "elements"])
+
+
+def _compare_pairs(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, pivot = None, None
         for batch in batches:
-            keep = []
-            for text_a, text_b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), strict=True):
-                if text_a != last:
-                    last, pivot = text_a, shingles(text_a)
-                keep.append(overlap(pivot, shingles(text_b)) >= threshold)
+            pairs = zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist(), strict=True)
+            keep = [overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= threshold for a, b in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
+def _compare_blocks(threshold: float):
+    """Links of each block; rows of a block follow each other."""
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        nodes, components, sets = zip(*rows, strict=True)
+        found = links_between(np.array(components), [np.frombuffer(x, np.uint64) for x in sets], threshold)
+        return pa.RecordBatch.from_arrays([pa.array([components[x] for x, _ in found], pa.int64()),
+                                           pa.array([components[y] for _, y in found], pa.int64())], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows = None, []
+        for batch in batches:
+            keys = zip(*(batch[c].to_pylist() for c in ("band", "i", "j")), strict=True)
+            values = zip(*(batch[c].to_pylist() for c in ("node", "component", "elements")), strict=True)
+            for key, row in zip(keys, values, strict=True):
+                if key != block and rows:
+                    yield links(rows)
+                    rows = []
+                block = key
+                rows.append(row)
+        if rows:
+            yield links(rows)
+    return run
+
+
+def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band, node, component, n`` of the buckets that hold more than one component."""
+    labelled = buckets.join(labels, "node")
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                         F.count(F.lit(1)).alias("n")).where("lo <> hi").select("band", "n")
+    return labelled.join(mixed, "band").select("band", "node", "component", "n").checkpoint()
+
+
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after joining the components that ``links`` names in pairs."""
+    merged = connected_components(links).toDF("component", "_to")
+    return labels.join(merged, "component", "left") \
+        .select("node", F.coalesce("_to", "component").alias("component")).checkpoint()
+
+
+def _star_links(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between components found by comparing each bucket with its most central document.
+
+    A document is central if it shares many bands with many others.
+    """
+    central = rows.groupBy("node").agg(F.sum("n").alias("weight"))
+    best = rows.join(central, "node").groupBy("band") \
+        .agg(F.max_by(F.struct("node", "component"), F.struct("weight", "node")).alias("best")) \
+        .select("band", F.col("best.node").alias("a"), F.col("best.component").alias("of_a"))
+    pairs = rows.select("band", F.col("node").alias("b"), F.col("component").alias("of_b")).join(best, "band") \
+        .where("of_a <> of_b").select("a", "b", "of_a", "of_b").distinct()
+    found = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+             .mapInArrow(_compare_pairs(threshold), "a long, b long"))
+    components = rows.select("node", "component").distinct()
+    return found.join(components.toDF("a", "of_a"), "a").join(components.toDF("b", "of_b"), "b").select("of_a", "of_b")
+
+
+def _block_links(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All links between the components of each bucket.
+
+    A bucket is one block unless its sets exceed ``BLOCK_ELEMENTS``; then its rows are
+    dealt into parts, and every two parts meet in a block.
+    """
+    sized = rows.join(sets, "node").withColumn("size", F.length("elements") / 8)
+    parts = sized.groupBy("band").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).alias("parts"))
+    dealt = sized.join(parts, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    keys = ["band", "i", "j"]
+    return (dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                         "node", "component", "elements")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare_blocks(threshold), "a long, b long").distinct())
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """``doc_id, component_id, kept``: the group of near copies of every document.
 
@@ -168,11 +271,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     weighted Jaccard similarity of ``threshold`` or more; ``component_id`` is the
     smallest id that links reach, and that document is kept.
 
-    Documents with equal multisets are one node of the graph.  Within a bucket of
-    a band only documents not yet in one component are compared: first all of
-    them with the most central one, then with the next 4, 16, ..., until no bucket
-    holds two components with an uncompared pair.  Large groups so need about one
-    comparison per document, and no pair is left out that could join two groups.
+    Documents with equal multisets are one node of the graph.  Two rounds compare
+    the documents of a band's bucket with its most central one only, which settles
+    most groups with one comparison per document.  Buckets that still hold several
+    components are then compared in full, block by block, so that no pair is left
+    out that could join two groups; pairs are counted inside a block and never
+    become rows.
 
     * NULL, empty and wordless texts are linked with nothing.
     * Rows that repeat an id count as one document; rows without an id are linked
@@ -188,39 +292,17 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     buckets = entries.join(shared, "band").select("band", "node").checkpoint()
 
-    # Texts of documents that share a band with another; read again in every round.
+    # Multisets of documents that share a band with another; read again in every round.
     path = f"{shared_dir(spark)}/near-copies-{uuid.uuid4().hex}"
     suspects = buckets.select(F.col("node").alias("doc_id")).distinct()
-    texts.join(suspects, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("node")) \
-        .agg(F.min("text").alias("text")).write.parquet(path)
-    stored = spark.read.schema("node long, text string").parquet(path)
+    texts.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
+        .mapInArrow(_elements, "node long, elements binary").write.parquet(path)
+    sets = spark.read.schema("node long, elements binary").parquet(path)
 
     labels = buckets.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    pivots_per_bucket = 1
-    while True:
-        labelled = buckets.join(labels, "node")
-        mixed = labelled.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                             F.count(F.lit(1)).alias("n")).where("lo <> hi").select("band", "n")
-        open_rows = labelled.join(mixed, "band").checkpoint()
-        if open_rows.isEmpty():
-            break
-        central = open_rows.groupBy("node").agg(F.sum("n").alias("weight"))
-        order = Window.partitionBy("band").orderBy(F.col("weight").desc(), "node")
-        pivots = (open_rows.select("band", "node", "component").join(central, "node")
-                  .withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots_per_bucket)
-                  .select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))).checkpoint()
-        pairs = (open_rows.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
-                 .join(pivots, "band").where("of_a <> of_b").select("a", "b").distinct())
-        with_texts = pairs.join(stored.toDF("a", "text_a"), "a").join(stored.toDF("b", "text_b"), "b")
-        links = with_texts.select("a", "b", "text_a", "text_b") \
-            .mapInArrow(_compare(threshold), "a long, b long").checkpoint()
-        joined = (links.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b").select("of_a", "of_b"))
-        merged = connected_components(joined).toDF("component", "_to")
-        labels = labels.join(merged, "component", "left") \
-            .select("node", F.coalesce("_to", "component").alias("component")).checkpoint()
-        buckets = open_rows.select("band", "node") \
-            .join(pivots.select("band", F.col("a").alias("node")), ["band", "node"], "left_anti").checkpoint()
-        pivots_per_bucket *= 4
+    for find_links in (_star_links, _star_links, _block_links):
+        rows = _open_buckets(buckets, labels)
+        labels = _merge(labels, find_links(rows, sets, threshold))
 
     named = nodes.select("digest", "node").join(labels, "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("_component"))

@@ -43,10 +43,10 @@ def test_signatures_estimate_weighted_similarity():
     one, two = (values[a > 0], a[a > 0]), (values[b > 0], b[b > 0])
     same = (bm.signature(*one, 8192) == bm.signature(*two, 8192)).mean()
     assert same == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
-    assert bm.overlap(one, two) == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum())
+    assert bm.overlap(bm.elements(*one), bm.elements(*two)) == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
-def test_groups_equal_brute_force(make_docs):
+def test_groups_equal_brute_force(make_docs, monkeypatch):
     rng, rows = random.Random(4), []
     for group in range(12):
         words = [f"w{rng.randrange(5000)}" for _ in range(200)]
@@ -58,9 +58,21 @@ def test_groups_equal_brute_force(make_docs):
     rows = list(enumerate(rows))
     rng.shuffle(rows)
     rows = [(i * 7, t) for i, t in rows]
-    got = bm.near_groups(make_docs(rows)).collect()
-    assert {r.doc_id: r.component_id for r in got} == brute(rows)
-    assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
+    for block in (2_000_000, 1500):
+        monkeypatch.setattr(bm, "BLOCK_ELEMENTS", block)
+        got = bm.near_groups(make_docs(rows)).collect()
+        assert {r.doc_id: r.component_id for r in got} == brute(rows)
+        assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
+
+
+def test_blocks_alone_find_all_links():
+    rng = np.random.default_rng(9)
+    sets = [np.unique(rng.choice(60, 50).astype(np.uint64)) for _ in range(60)]
+    components = rng.integers(0, 8, 60)
+    found = {tuple(sorted((components[x], components[y]))) for x, y in bm.links_between(components, sets, 0.5)}
+    assert found == {tuple(sorted((components[x], components[y]))) for x in range(60) for y in range(60)
+                     if components[x] != components[y] and bm.overlap(sets[x], sets[y]) >= 0.5}
+
 
 
 def test_words_do_not_depend_on_pieces(monkeypatch):
