@@ -22,7 +22,6 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,20 +90,21 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = PieceCache(self._encode_word)
+        self.words = PieceCache(self._encode_word, capacity=600_000)
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
+        """The ids as 32-bit integers, which join to a text's ids without a step per id."""
         if word.isascii():
             # Case is ignored, and a mark after a word is a token of its own.
             if word.isalpha() and not word.islower():
                 return self.words[word.lower()]
             if word[-1:] in (".", ",") and word[:-1].isalpha():
                 return self.words[word[:-1]] + self.words[word[-1]]
-        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         found = map(self.words.__getitem__, text.replace("\n", " ").split(" "))
-        return np.fromiter(chain.from_iterable(found), np.uint32)
+        return np.frombuffer(b"".join(found), np.uint32)
 
 
 _encoders: dict[int, WordEncoder] = {}
