@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 UTC date-time with an optional fraction, a strict date-time, and a bare date.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-ISO_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS = r"^[0-9]+$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
+ISO_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS = r"^[0-9]+\z"
+LAST_SECOND = 9_000_000_000_000  # timestamps end a little later
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +47,14 @@ def strict_iso_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_STRICT), _utc(F.substring(c, 1, 19)))
 
 
-def epoch_ms_text_to_seconds(c: Column | str) -> Column:
-    """Epoch milliseconds given as text, divided by 1000 and rounded half to even."""
-    ms = F.when(_col(c).rlike(DIGITS), _col(c).try_cast("decimal(20,0)"))
-    return F.bround(ms / F.lit(1000), 0).cast("bigint")
+def seconds_to_timestamp(c: Column | str) -> Column:
+    """Timestamp of epoch seconds; NULL where no timestamp can hold them."""
+    c = _col(c)
+    return F.when(F.abs(c) <= LAST_SECOND, F.timestamp_seconds(F.least(c, F.lit(LAST_SECOND))))
+
+
+def book_date(c: Column | str) -> Column:
+    """UTC date of epoch seconds; the last date for times beyond all timestamps."""
+    c = _col(c)
+    last = F.lit(253_402_300_799)  # 9999-12-31
+    return F.when(c.isNotNull(), F.date_from_unix_date(F.floor(F.least(c, last) / 86_400).cast("int")))

@@ -68,7 +68,7 @@ def landing_lag(pages: DataFrame, snapshots: DataFrame, depth: DataFrame,
                 late_after_s: int = 3600) -> DataFrame:
     """Rows, late rows and worst lateness per landing table and UTC event date."""
     book_event = F.coalesce(
-        F.when(F.col("timestamp").rlike(DIGITS), F.col("timestamp").try_cast("bigint") * 1000),
+        F.when(F.col("timestamp").rlike(DIGITS), F.try_multiply(F.col("timestamp").try_cast("bigint"), F.lit(1000))),
         F.col("retrieve_time") * 1_000_000)
     sources = [
         pages.select(F.lit("market_pages").alias("table_name"),

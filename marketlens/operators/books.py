@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.times import seconds_to_timestamp
 from marketlens.schemas import ORDER_LEVEL_COLUMNS, PRICE_TRACKER_COLUMNS
 
 RUN_KEY = ["token_id", "market_id", "asset_id", "retrieve_time"]
@@ -117,7 +118,7 @@ def order_levels(markets: DataFrame, books: DataFrame) -> DataFrame:
     return joined.select(
         "question_id", "question", "tags", "outcome", "winner", "token_id", "market_id",
         "asset_id",
-        F.timestamp_seconds("timestamp_unix").alias("orderbook_timestamp"),
+        seconds_to_timestamp("timestamp_unix").alias("orderbook_timestamp"),
         F.timestamp_seconds("retrieve_time").alias("retrieve_time"),
         "market_end_date", "side",
         F.explode("orderbook").alias("price_key", "shares"),
@@ -149,6 +150,6 @@ def book_time_series(books: DataFrame) -> DataFrame:
             .agg(F.max("retrieve_time").alias("retrieve_time"),
                  F.max("best_bid").alias("best_bid"), F.min("best_ask").alias("best_ask"),
                  F.sum("bid_shares").alias("bid_shares"), F.sum("ask_shares").alias("ask_shares"))
-            .select("token_id", F.timestamp_seconds("timestamp_unix").alias("book_time"),
+            .select("token_id", seconds_to_timestamp("timestamp_unix").alias("book_time"),
                     "retrieve_time", "best_bid", "best_ask", "bid_shares", "ask_shares",
                     ((F.col("best_bid") + F.col("best_ask")) / 2).alias("mid")))

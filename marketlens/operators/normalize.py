@@ -114,7 +114,7 @@ def storable_entries(entries: DataFrame) -> DataFrame:
     return (entries
             .where(strict_iso_timestamp("end_date_iso") >= F.col("fetched_at"))
             .where(has_real_token(F.col("tokens")))
-            .where(F.col("question_id").isNotNull()))
+            .where(blank_to_null(F.col("question_id")).isNotNull()))
 
 
 def load_markets(entries: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -264,14 +264,22 @@ def type_markets_raw(raw: DataFrame) -> DataFrame:
 
 
 def normalize_tags(tags: Column) -> Column:
-    """Tags given as text in either list form, ``['a', 'b']`` or ``{"a","b"}``, as an array.
+    """Tags given as text in either list form, ``['a', "it's"]`` or ``{"a",b}``, as an array.
 
-    Anything else is NULL and so matches no tag.
+    Quoted elements may hold any character, with a backslash before quotes and
+    backslashes; an unquoted null is a NULL element.  Anything else is NULL and so
+    matches no tag.
     """
     text = F.trim(tags)
-    quoted = F.regexp_extract_all(text, F.lit(r"""['"]([^'"]*)['"]"""), F.lit(1))
-    bare = F.transform(F.split(F.regexp_extract(text, r"^\{(.*)\}$", 1), ","), lambda x: F.trim(x))
-    braces = F.when(F.regexp_extract(text, r"^\{(.*)\}$", 1) == "", F.array().cast("array<string>")) \
-        .otherwise(F.when(text.contains('"'), quoted).otherwise(bare))
-    return (F.when(text.rlike(r"^\[.*\]$"), F.coalesce(F.from_json(text, "array<string>"), quoted))
-             .when(text.rlike(r"^\{.*\}$"), braces))
+    inner = F.regexp_extract(text, r"(?s)^.(.*).\z", 1)
+    quoted = F.from_json(F.concat(F.lit("["), inner, F.lit("]")), "array<string>")
+    bare = F.when(~inner.rlike("[\"'\\\\]"), F.transform(
+        F.split(inner, ","), lambda x: F.when(F.lower(F.trim(x)) != "null", F.trim(x))))
+    return (F.when(text.rlike(r"(?s)^\[.*\]\z"), quoted)
+             .when(text.rlike(r"(?s)^\{.*\}\z"), F.coalesce(quoted, bare)))
+
+
+def tags_as_text(tags: Column) -> tuple[Column, Column]:
+    """Tags as a list literal and as an array literal in braces, both readable by ``normalize_tags``."""
+    listed = F.to_json(tags)
+    return listed, F.regexp_replace(listed, r"(?s)^\[(.*)\]\z", "{$1}")

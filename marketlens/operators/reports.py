@@ -93,8 +93,8 @@ def book_imbalance(tracker: DataFrame) -> DataFrame:
         F.when(total != 0, (F.col("bid_shares") - F.col("ask_shares")) / total).alias("imbalance"))
 
 
-def closing_markets(quotes: DataFrame, as_of: int) -> DataFrame:
-    """Markets of the newest snapshot that end after ``as_of``, soonest first.
+def open_in_newest(quotes: DataFrame, as_of: int) -> DataFrame:
+    """Markets of the newest snapshot that end after ``as_of``, with the hours left.
 
     ``quotes`` holds one row per token and run with levels, so its newest
     snapshot equals that of the order-levels table.
@@ -104,7 +104,12 @@ def closing_markets(quotes: DataFrame, as_of: int) -> DataFrame:
             .select("question", "tags", "market_end_date").distinct())
     hours = (F.unix_micros("market_end_date") - F.lit(as_of * 1_000_000).cast("bigint")) \
         / F.lit(3_600_000_000)
-    rows = rows.withColumn("hours_until_close", hours.cast("double"))
+    return rows.withColumn("hours_until_close", hours.cast("double"))
+
+
+def closing_markets(quotes: DataFrame, as_of: int) -> DataFrame:
+    """The markets of :func:`open_in_newest` ranked soonest first."""
+    rows = open_in_newest(quotes, as_of)
     order = [F.col("market_end_date").asc(), F.col("question").asc(),
              F.col("tags").cast("string").asc()]
     return ranked(rows, order).select("rank", "question", "tags", "market_end_date",

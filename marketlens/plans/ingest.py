@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import AS_OF_DEFAULT, WATCHED_TAGS
+from marketlens.functions.times import book_date
 from marketlens.operators import audits as au
 from marketlens.operators import books as bk
 from marketlens.operators import catalog as cat
@@ -34,7 +35,7 @@ def read_spot_depth(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def discover_market_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Flat column names the catalogue really carries."""
-    return nz.discover_market_columns(C.entries(spark, landing_dir))
+    return nz.discover_market_columns(ld.read_landed_entries(spark, landing_dir))
 
 
 def flatten_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def load_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
 def store_books(store, normalized: DataFrame, batch_id: int | None = None) -> None:
     """Upserts normalised books into ``books`` (partitioned by book date) and ``books_raw``."""
     current = store.read_or_none("books")
-    batch = normalized.withColumn("snapshot_date", F.to_date(F.timestamp_seconds("timestamp_unix")))
+    batch = normalized.withColumn("snapshot_date", book_date("timestamp_unix"))
     merged = upsert_partitions(current, batch, BOOK_KEY, nz.book_version_order())
     store.commit(stage_books(store, merged), batch_id)
 
@@ -158,6 +159,14 @@ def load_spot(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out.select(*SPOT_COLUMNS)
 
 
+def normalize_tags(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each market's tags written as text in two notations and read back."""
+    listed, braces = nz.tags_as_text(F.col("tags"))
+    texts = C.catalogue(spark, landing_dir).select("question_id", listed.alias("list_text"), braces.alias("brace_text"))
+    return texts.select("*", nz.normalize_tags(F.col("list_text")).alias("from_list"),
+                        nz.normalize_tags(F.col("brace_text")).alias("from_braces"))
+
+
 def market_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
     return bk.market_tokens(C.catalogue(spark, landing_dir))
 

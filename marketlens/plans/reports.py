@@ -64,11 +64,11 @@ def closing_markets(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DE
 
 def closing_by_tag(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT,
                    tag: str | None = None) -> DataFrame:
-    return rp.closing_by_tag(closing_markets(spark, landing_dir, as_of), tag)
+    return rp.closing_by_tag(rp.open_in_newest(C.quotes(spark, landing_dir), as_of), tag)
 
 
 def distinct_tags(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
-    return rp.distinct_tags(closing_markets(spark, landing_dir, as_of))
+    return rp.distinct_tags(rp.open_in_newest(C.quotes(spark, landing_dir), as_of))
 
 
 def daily_market_activity(spark: SparkSession, landing_dir: str) -> DataFrame:

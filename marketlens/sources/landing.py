@@ -18,22 +18,15 @@ def landing_path(landing_dir: str, name: str) -> str:
     return f"{landing_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    Landing files written as one large row group scan in a single task, which
-    would then also run all per-row parsing alone.  Large inputs have enough
-    splits already and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """One landing table, read with its declared schema."""
-    return spread(spark.read.schema(LANDING[name]).parquet(landing_path(landing_dir, name)))
+    return spark.read.schema(LANDING[name]).parquet(landing_path(landing_dir, name))
+
+
+def read_landed_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Catalogue entries with every field that any landed page carries, declared or not."""
+    pages = spark.read.option("mergeSchema", True).parquet(landing_path(landing_dir, "market_pages"))
+    return pages.select(F.explode("data").alias("entry")).select("entry.*")
 
 
 def market_entries(pages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.times import book_date
 from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
 from marketlens.operators import normalize as nz
@@ -69,7 +70,7 @@ def _merge_books(store: TableStore, batch: DataFrame):
     """
     current = store.read_or_none("books")
     normalized = nz.normalize_books(batch).withColumn(
-        PARTITION_COLUMN, F.to_date(F.timestamp_seconds("timestamp_unix")))
+        PARTITION_COLUMN, book_date("timestamp_unix"))
     merged = upsert_partitions(current, normalized, BOOK_KEY, nz.book_version_order())
     touched = normalized.select("token_id", "retrieve_time")
     if current is not None:

@@ -200,3 +200,25 @@ def test_format_report(spark):
     row = format_report(df).first().asDict()
     assert row == {"Question": "Q?", "Tags": "a, b", "Yes Price": "0.700", "No Price": "0.200",
                    "Guaranteed Profit": "10.00%", "Market End Date": "2026-11-30 12:00:00 UTC"}
+
+
+def test_bad_cells_do_not_stop_a_load(spark):
+    """One landing, made up for the test, with a blank id, a late time, a huge price and trailing newlines."""
+    from marketlens.functions import text, times
+
+    cells = spark.createDataFrame([(1e30, "2026-12-31T00:00:00Z\n", 10 ** 16), (0.5, "2026-12-31T00:00:00Z", 1796040000),
+                                   (1e300, None, None), (1e-7, "x", 0)], "p double, t string, s long")
+    got = cells.select(text.decimal_text(F.col("p")), times.strict_iso_timestamp("t").isNotNull(),
+                       times.seconds_to_timestamp("s").isNotNull(), times.book_date("s").cast("string")).collect()
+    assert [tuple(r) for r in got] == [
+        ("1" + "0" * 30 + ".0", False, False, "9999-12-31"), ("0.5", True, True, "2026-11-30"),
+        ("1.0E300", False, False, None), ("0.0000001", False, True, "1970-01-01")]
+
+
+def test_tags_survive_both_notations(spark):
+    tags = [["a, b", "it's", 'say "hi"', "back\\slash", "{x}", "[y]", "", None, "é", " Lead", "a, b"], [], None, [None], ["null"]]
+    listed, braces = nz.tags_as_text(F.col("tags"))
+    rows = spark.createDataFrame([(t,) for t in tags], "tags array<string>").select("tags", listed.alias("l"), braces.alias("b"))
+    for r in rows.select("*", nz.normalize_tags(F.col("l")).alias("x"), nz.normalize_tags(F.col("b")).alias("y")).collect():
+        assert r.x == r.tags and r.y == r.tags, r
+    assert spark.sql("SELECT 'Sports' AS t").select(nz.normalize_tags(F.col("t"))).first()[0] is None
