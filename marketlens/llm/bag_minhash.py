@@ -216,6 +216,12 @@ def _compare_blocks(threshold: float):
     return run
 
 
+def _written(ids: DataFrame, path: str) -> DataFrame:
+    """The ids as a stored table: its known size lets Spark choose how to join them with texts."""
+    ids.write.parquet(path)
+    return ids.sparkSession.read.schema(ids.schema).parquet(path)
+
+
 def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """``band, node, component, n`` of the buckets that hold more than one component."""
     labelled = buckets.join(labels, "node")
@@ -294,7 +300,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # Multisets of documents that share a band with another; read again in every round.
     path = f"{shared_dir(spark)}/near-copies-{uuid.uuid4().hex}"
-    suspects = buckets.select(F.col("node").alias("doc_id")).distinct()
+    suspects = _written(buckets.select(F.col("node").alias("doc_id")).distinct(), f"{path}-ids")
     texts.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
         .mapInArrow(_elements, "node long, elements binary").write.parquet(path)
     sets = spark.read.schema("node long, elements binary").parquet(path)
@@ -313,11 +319,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: float = 0.8) -> DataFrame:
-    """The documents that :func:`near_groups` keeps, one row per id, columns unchanged.
+    """The rows whose documents :func:`near_groups` keeps, columns unchanged.
 
-    Rows without an id all stay.
+    Rows that repeat the id of a kept document and rows without an id all stay.
     """
-    kept = near_groups(docs, id_col, text_col, threshold).where("kept AND doc_id IS NOT NULL") \
-        .select(F.col("doc_id").alias("_kept")).distinct()
-    found = docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").dropDuplicates([id_col])
-    return found.unionByName(docs.where(F.col(id_col).isNull()))
+    lost = near_groups(docs, id_col, text_col, threshold).where("NOT kept").select(F.col("doc_id").alias("_lost"))
+    lost = _written(lost.distinct(), f"{shared_dir(docs.sparkSession)}/near-copies-{uuid.uuid4().hex}")
+    return docs.join(lost, F.col(id_col) == F.col("_lost"), "left_anti")

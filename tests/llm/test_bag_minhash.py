@@ -88,5 +88,5 @@ def test_dropping_keeps_columns_and_rows_without_copies(make_docs):
         .selectExpr("*", "1 AS component_id", "2 AS kept")
     left = bm.drop_near_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 0, 2, 4, 5]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 0, 2, 2, 4, 5]
     assert bm.near_groups(make_docs([])).count() == 0
