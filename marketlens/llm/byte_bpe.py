@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a rank queue.
 
 Merging always takes the pair of the lowest merge rank, leftmost first.  Pairs
-wait in one bucket per rank, and a three-level bitmap of the ranks in use finds
+wait in one bucket per rank, and a two-level bitmap of the ranks in use finds
 the lowest bucket by find-first-set in constant time.  A bucket holds positions
 in a linked list of tokens; a position whose pair has changed since is skipped
 when its turn comes.  A piece of n bytes costs about n steps, so pieces without
@@ -26,19 +26,19 @@ from marketlens.llm.piece_cache import PieceCache
 # Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-WORD_BITS = 6
+WORD_BITS = 8
+WORD_MASK = (1 << WORD_BITS) - 1
 
 
 class RankQueue:
-    """Positions by merge rank; ranks in use are marked in a hierarchical bitmap."""
+    """Positions by merge rank; ranks in use are marked in a two-level bitmap.
+
+    ``top`` marks the words that hold marks, so two find-first-set steps give the lowest rank.
+    """
 
     def __init__(self, n_ranks: int):
-        self.levels = []
-        while True:
-            n_ranks = (n_ranks >> WORD_BITS) + 1
-            self.levels.append([0] * n_ranks)
-            if n_ranks == 1:
-                break
+        self.top = 0
+        self.words = [0] * ((n_ranks >> WORD_BITS) + 1)
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
@@ -47,33 +47,27 @@ class RankQueue:
             heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        for level in self.levels:
-            word = rank >> WORD_BITS
-            held = level[word]
-            level[word] = held | (1 << (rank & 63))
-            if held:
-                return
-            rank = word
+        word = rank >> WORD_BITS
+        self.words[word] |= 1 << (rank & WORD_MASK)
+        self.top |= 1 << word
 
     def pop(self) -> tuple[int, int] | None:
         """The lowest rank with its leftmost position."""
-        if not self.levels[-1][0]:
+        top = self.top
+        if not top:
             return None
-        rank = 0
-        for level in reversed(self.levels):
-            held = level[rank]
-            rank = (rank << WORD_BITS) | ((held & -held).bit_length() - 1)
+        word = (top & -top).bit_length() - 1
+        held = self.words[word]
+        low = held & -held
+        rank = (word << WORD_BITS) + low.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bit = rank
-            for level in self.levels:
-                level[bit >> WORD_BITS] &= ~(1 << (bit & 63))
-                if level[bit >> WORD_BITS]:
-                    break
-                bit >>= WORD_BITS
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        self.words[word] = held ^ low
+        if held == low:
+            self.top = top & (top - 1)
+        return rank, bucket[0]
 
 
 class BytePairEncoder:
@@ -86,7 +80,7 @@ class BytePairEncoder:
         self.queue = RankQueue(max(ranks.values(), default=0) + 1)
         # A lone surrogate has no UTF-8 form and becomes the replacement character.
         self.pieces = PieceCache(lambda piece: self.encode_piece(
-            piece.encode("utf-8", "surrogatepass").decode("utf-8", "replace").encode()))
+            piece.encode("utf-8", "surrogatepass").decode("utf-8", "replace").encode()), capacity=500_000)
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         ranks, queue = self.ranks, self.queue
