@@ -35,6 +35,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x100000001B3
 WORDS_AT_ONCE = 1 << 16
 BLOCK_ELEMENTS = 2_000_000
+SETS = "node long, elements binary, size long"
 
 _word_byte = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _turns = np.array([pow(0x2545F4914F6CDD1D, i + 1, 1 << 64) for i in range(SHINGLE)], np.uint64)
@@ -180,7 +181,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [elements(*shingles(text)).tobytes() for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["node", "elements"])
+        sizes = pa.array([len(x) // 8 for x in found], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary()), sizes],
+                                         names=["node", "elements", "size"])
 
 
 def _compare_pairs(threshold: float):
@@ -248,7 +251,8 @@ def _star_links(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         .select("band", F.col("best.node").alias("a"), F.col("best.component").alias("of_a"))
     pairs = rows.select("band", F.col("node").alias("b"), F.col("component").alias("of_b")).join(best, "band") \
         .where("of_a <> of_b").select("a", "b", "of_a", "of_b").distinct()
-    found = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+    found = (pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("set_a")), "a")
+             .join(sets.select(F.col("node").alias("b"), F.col("elements").alias("set_b")), "b").select("a", "b", "set_a", "set_b")
              .mapInArrow(_compare_pairs(threshold), "a long, b long"))
     components = rows.select("node", "component").distinct()
     return found.join(components.toDF("a", "of_a"), "a").join(components.toDF("b", "of_b"), "b").select("of_a", "of_b")
@@ -260,13 +264,14 @@ def _block_links(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     A bucket is one block unless its sets exceed ``BLOCK_ELEMENTS``; then its rows are
     dealt into parts, and every two parts meet in a block.
     """
-    sized = rows.join(sets, "node").withColumn("size", F.length("elements") / 8)
+    sized = rows.join(sets.select("node", "size"), "node")
     parts = sized.groupBy("band").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).alias("parts"))
     dealt = sized.join(parts, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     keys = ["band", "i", "j"]
+    # The sets join last, so that they are dealt out once.
     return (dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                         "node", "component", "elements")
+                         "node", "component").join(sets.select("node", "elements"), "node")
             .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare_blocks(threshold), "a long, b long").distinct())
 
 
@@ -302,8 +307,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     path = f"{shared_dir(spark)}/near-copies-{uuid.uuid4().hex}"
     suspects = _written(buckets.select(F.col("node").alias("doc_id")).distinct(), f"{path}-ids")
     texts.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
-        .mapInArrow(_elements, "node long, elements binary").write.parquet(path)
-    sets = spark.read.schema("node long, elements binary").parquet(path)
+        .mapInArrow(_elements, SETS).write.parquet(path)
+    sets = spark.read.schema(SETS).parquet(path)
 
     labels = buckets.select("node", F.col("node").alias("component")).distinct().checkpoint()
     for find_links in (_star_links, _star_links, _block_links):
