@@ -87,7 +87,12 @@ def token_run_quotes(markets: DataFrame, books: DataFrame) -> DataFrame:
     Rows exist only where the order-levels table has at least one level.
     ``retrieve_time`` becomes a UTC timestamp.
     """
-    return (run_quotes(books).join(listed_tokens(markets), "token_id")
+    return listed_run_quotes(listed_tokens(markets), books)
+
+
+def listed_run_quotes(listed: DataFrame, books: DataFrame) -> DataFrame:
+    """``token_run_quotes`` for tokens already taken from the catalogue by ``listed_tokens``."""
+    return (run_quotes(books).join(listed, "token_id")
             .withColumn("retrieve_time", F.timestamp_seconds("retrieve_time")))
 
 

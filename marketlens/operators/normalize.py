@@ -103,10 +103,9 @@ def type_markets(entries: DataFrame) -> DataFrame:
     return entries.select(*out, *order)
 
 
-def market_version_order() -> list[Column]:
-    """Later fetch first, then the later page, then the later place on the page."""
-    return [F.col("src_fetched_at").desc(), F.col("src_page_id").desc(),
-            F.col("src_position").desc()]
+def market_version() -> Column:
+    """Greatest for the latest fetch, then the latest page, then the last place on the page."""
+    return F.struct("src_fetched_at", "src_page_id", "src_position")
 
 
 def storable_entries(entries: DataFrame) -> DataFrame:
@@ -128,7 +127,7 @@ def load_markets(entries: DataFrame, current: DataFrame | None = None) -> DataFr
 
 def merge_markets(current: DataFrame | None, typed: DataFrame) -> DataFrame:
     """Keyed upsert of typed market rows on question_id, latest fetch winning."""
-    return upsert(current, typed, ["question_id"], market_version_order())
+    return upsert(current, typed, ["question_id"], [market_version().desc()])
 
 
 def _level_entries(levels: Column) -> Column:
@@ -190,28 +189,26 @@ def normalize_books(snapshots: DataFrame) -> DataFrame:
                          F.inline(sides), "hash", "landed_at")
 
 
-def book_version_order() -> list[Column]:
-    """Greatest retrieve_time first, then the latest landing, then the greatest hash.
+def book_version() -> Column:
+    """Greatest for the latest run, then the latest landing, then the greatest hash.
 
     Rows that still tie (one response landed twice with a field blanked) are
     settled deterministically: a known market and asset first, then the
     fuller book, so every run and every batch split picks the same row.
     """
-    return [F.col("retrieve_time").desc(), F.col("landed_at").desc(),
-            F.col("hash").desc_nulls_last(), F.col("market_id").desc_nulls_last(),
-            F.col("asset_id").desc_nulls_last(), F.size("orderbook").desc(),
-            F.map_entries("orderbook").desc()]
+    return F.struct("retrieve_time", "landed_at", "hash", "market_id", "asset_id", F.size("orderbook"),
+                    F.map_entries("orderbook"))
 
 
 def load_books(normalized: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Books keyed by (token_id, timestamp_unix, side): the greatest retrieve_time wins,
     then the latest landing, then the greatest hash.  Keeps ``landed_at``."""
-    return upsert(current, normalized, BOOK_KEY, book_version_order())
+    return upsert(current, normalized, BOOK_KEY, [book_version().desc()])
 
 
-def spot_version_order() -> list[Column]:
-    """Latest landing first, then the greatest last_update_id, then the later list position."""
-    return [F.col("landed_at").desc(), F.col("last_update_id").desc(), F.col("position").desc()]
+def spot_version() -> Column:
+    """Greatest for the latest landing, then the greatest last_update_id, then the last list position."""
+    return F.struct("landed_at", "last_update_id", "position")
 
 
 def spot_batch(depth: DataFrame) -> DataFrame:
@@ -224,7 +221,7 @@ def spot_batch(depth: DataFrame) -> DataFrame:
 def load_spot(depth: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Spot levels keyed by (pair, retrieve_time, side, price): the latest landing wins,
     then the greatest last_update_id, then the later list position."""
-    return upsert(current, spot_batch(depth), SPOT_KEY, spot_version_order())
+    return upsert(current, spot_batch(depth), SPOT_KEY, [spot_version().desc()])
 
 
 def type_books_raw(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import AS_OF_DEFAULT, WATCHED_TAGS
@@ -12,10 +13,12 @@ from marketlens.operators import books as bk
 from marketlens.operators import catalog as cat
 from marketlens.operators import normalize as nz
 from marketlens.plans import common as C
-from marketlens.schemas import BOOK_COLUMNS, BOOK_KEY, MARKET_COLUMNS, SPOT_COLUMNS, SPOT_KEY
+from marketlens.schemas import (BOOK_COLUMNS, BOOK_KEY, MARKET_COLUMNS, MARKET_KEY, SPOT_COLUMNS,
+                                SPOT_KEY)
 from marketlens.sources import csv_stage
 from marketlens.sources import landing as ld
-from marketlens.sources.store import as_text, assert_unique_key, upsert_partitions
+from marketlens.sources.store import (PARTITION_COLUMN, Staged, TableStore, as_text, assert_unique_key,
+                                      newer_rows)
 
 
 def read_market_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -93,15 +96,33 @@ def filter_has_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
         "page_id", "position", "question_id")
 
 
-def store_markets(store, markets_batch: DataFrame, batch_id: int | None = None) -> None:
-    """Upserts typed markets into ``markets`` and their text form into ``markets_raw``."""
-    current = store.read_or_none("markets")
-    merged = nz.merge_markets(current, markets_batch)
-    typed = store.stage("markets", merged)
-    stored = store.spark.read.parquet(typed[1])
-    raw = as_text(stored.select(*MARKET_COLUMNS, *nz.MARKET_ORDER_COLUMNS),
-                  keep=nz.MARKET_ORDER_COLUMNS)
-    store.commit({"markets": typed, "markets_raw": store.stage("markets_raw", raw)}, batch_id)
+def text_twin(store: TableStore, name: str, typed: Staged, columns: list[str], partition_by: str | None = None,
+              renames: dict[str, str] | None = None) -> Staged:
+    """Stages ``<name>_raw``: the same rows with every column as text, built from the staged files."""
+    rows = store.read_staged(name, typed)
+    kept = (partition_by,) if partition_by else ()
+    return store.stage(f"{name}_raw", as_text(rows.select(*columns, *kept), renames, keep=kept), partition_by,
+                       None if typed.whole else typed.replaced)
+
+
+def upsert_table(store: TableStore, name: str, batch: DataFrame, keys: list[str], version: Column,
+                 columns: list[str], partition_by: str | None = None, renames: dict[str, str] | None = None,
+                 batch_id: int | None = None) -> None:
+    """Upserts a batch into a typed table and its text twin; a batch without news writes nothing."""
+    current = store.read_or_none(name)
+    news = newer_rows(current, batch, keys, version)
+    if current is not None:  # read several times below; a first load reads it once
+        news = news.persist(StorageLevel.DISK_ONLY)
+    typed = store.merge(name, news, keys, version, partition_by)
+    if typed:
+        store.commit({name: typed, f"{name}_raw": text_twin(store, name, typed, columns, partition_by, renames)},
+                     batch_id)
+    news.unpersist()
+
+
+def store_markets(store: TableStore, batch: DataFrame, batch_id: int | None = None) -> None:
+    """Upserts typed markets into ``markets`` and ``markets_raw``."""
+    upsert_table(store, "markets", batch, MARKET_KEY, nz.market_version(), MARKET_COLUMNS, batch_id=batch_id)
 
 
 def load_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -113,21 +134,14 @@ def load_markets(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out.select(*MARKET_COLUMNS)
 
 
-def store_books(store, normalized: DataFrame, batch_id: int | None = None) -> None:
-    """Upserts normalised books into ``books`` (partitioned by book date) and ``books_raw``."""
-    current = store.read_or_none("books")
-    batch = normalized.withColumn("snapshot_date", book_date("timestamp_unix"))
-    merged = upsert_partitions(current, batch, BOOK_KEY, nz.book_version_order())
-    store.commit(stage_books(store, merged), batch_id)
+def dated_books(normalized: DataFrame) -> DataFrame:
+    return normalized.withColumn(PARTITION_COLUMN, book_date("timestamp_unix"))
 
 
-def stage_books(store, merged: DataFrame) -> dict:
-    """Stages merged books and their text twin (built from the staged files)."""
-    typed = store.stage("books", merged, "snapshot_date")
-    stored = store.spark.read.parquet(typed[1])
-    raw = as_text(stored.select(*BOOK_COLUMNS, "landed_at", "snapshot_date"),
-                  {"market_id": "market"}, keep=("landed_at", "snapshot_date"))
-    return {"books": typed, "books_raw": store.stage("books_raw", raw, "snapshot_date")}
+def store_books(store: TableStore, normalized: DataFrame, batch_id: int | None = None) -> None:
+    """Upserts normalised books into ``books`` and ``books_raw``, partitioned by book date."""
+    upsert_table(store, "books", dated_books(normalized), BOOK_KEY, nz.book_version(), BOOK_COLUMNS, PARTITION_COLUMN,
+                 {"market_id": "market"}, batch_id)
 
 
 def load_books(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -139,15 +153,14 @@ def load_books(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out.select(*BOOK_COLUMNS)
 
 
-def store_spot(store, batch: DataFrame, batch_id: int | None = None) -> None:
+def dated_spot(levels: DataFrame) -> DataFrame:
+    return levels.withColumn(PARTITION_COLUMN, F.to_date(F.timestamp_seconds("retrieve_time")))
+
+
+def store_spot(store: TableStore, batch: DataFrame, batch_id: int | None = None) -> None:
     """Upserts parsed spot levels into ``spot`` and ``spot_raw``, partitioned by date."""
-    current = store.read_or_none("spot")
-    batch = batch.withColumn("snapshot_date", F.to_date(F.timestamp_seconds("retrieve_time")))
-    merged = upsert_partitions(current, batch, SPOT_KEY, nz.spot_version_order())
-    typed = store.stage("spot", merged, "snapshot_date")
-    stored = store.spark.read.parquet(typed[1])
-    raw = as_text(stored.select(*SPOT_COLUMNS, "snapshot_date"), keep=("snapshot_date",))
-    store.commit({"spot": typed, "spot_raw": store.stage("spot_raw", raw, "snapshot_date")}, batch_id)
+    upsert_table(store, "spot", dated_spot(batch), SPOT_KEY, nz.spot_version(), SPOT_COLUMNS, PARTITION_COLUMN,
+                 batch_id=batch_id)
 
 
 def load_spot(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import books as bk
 from marketlens.plans import common as C
 from marketlens.schemas import BOOK_COLUMNS, MARKET_COLUMNS, PRICE_TRACKER_COLUMNS, SPOT_COLUMNS
 from marketlens.sources.store import TableStore
@@ -16,7 +17,7 @@ from marketlens.streaming import ingest as st
 
 def _stream_store(spark: SparkSession, landing_dir: str, job: str) -> tuple[TableStore, str]:
     base = C.warehouse(spark, landing_dir).root
-    return TableStore(spark, f"{base}/streams/{job}"), f"{base}/streams/{job}/_checkpoint"
+    return TableStore(spark, f"{base}/streams/{job}"), f"{base}/streams/{job}/_progress"
 
 
 def stream_markets(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,22 +41,28 @@ def stream_spot(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return store.read("spot").select(*SPOT_COLUMNS)
 
 
+def _derived_stream(spark: SparkSession, landing_dir: str, name: str, derive: st.Derivation,
+                    max_files_per_trigger: int | None) -> DataFrame:
+    """Follows the catalogue as landed now, then drains the books; returns the kept table."""
+    store, ckpt = _stream_store(spark, landing_dir, name)
+    st.follow_catalogue(store, name, derive, C.catalogue(spark, landing_dir))
+    st.run_stream(spark, st.landing_source(landing_dir, "book_snapshots"), "book_snapshots", ckpt,
+                  st.derived_handler(store, name, derive), max_files_per_trigger)
+    return store.read(name)
+
+
 def stream_price_tracker(spark: SparkSession, landing_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    store, ckpt = _stream_store(spark, landing_dir, "price_tracker")
-    st.run_stream(spark, st.landing_source(landing_dir, "book_snapshots"), "book_snapshots", ckpt,
-                  st.price_tracker_handler(store, lambda: C.catalogue(spark, landing_dir)),
-                  max_files_per_trigger)
-    return store.read("price_tracker").select(*PRICE_TRACKER_COLUMNS)
+    """The price tracker, kept current from arriving books and catalogue changes."""
+    return _derived_stream(spark, landing_dir, "price_tracker", bk.price_tracker, max_files_per_trigger) \
+        .select(*PRICE_TRACKER_COLUMNS)
 
 
 def stream_arbitrage_alerts(spark: SparkSession, landing_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    store, ckpt = _stream_store(spark, landing_dir, "arbitrage_alerts")
-    st.run_stream(spark, st.landing_source(landing_dir, "book_snapshots"), "book_snapshots", ckpt,
-                  st.arbitrage_alerts_handler(store, lambda: C.catalogue(spark, landing_dir)),
-                  max_files_per_trigger)
-    return store.read("arbitrage_alerts").select(*st.ALERT_COLUMNS)
+    """One alert per question and run that is an arbitrage; alerts that no longer hold are withdrawn."""
+    return _derived_stream(spark, landing_dir, "arbitrage_alerts", st.arbitrage_alerts, max_files_per_trigger) \
+        .select(*st.ALERT_COLUMNS)
 
 
 def spot_mid_hourly_stream(spark: SparkSession, landing_dir: str,

@@ -82,9 +82,9 @@ def refresh(store: TableStore, entries: DataFrame, snapshots: DataFrame, depth:
     """Loads one set of landed payloads into all nine stored tables.
 
     The raw and typed tables are upserted on their keys; the derived tables are
-    rebuilt from the stored state, because an upsert can move a book between
-    snapshots and a market update restates its whole history.  Rerunning with
-    the same landings leaves every table unchanged.
+    rebuilt from the stored state when that has changed, because an upsert can move
+    a book between snapshots and a market update restates its whole history.
+    Rerunning with the same landings writes nothing.
     """
     store_markets(store, nz.type_markets(nz.storable_entries(entries)))
     store_books(store, nz.normalize_books(snapshots))
@@ -93,10 +93,12 @@ def refresh(store: TableStore, entries: DataFrame, snapshots: DataFrame, depth:
                       ("books", BOOK_KEY), ("books_raw", ["token_id", "timestamp_unix", "side"]),
                       ("spot", SPOT_KEY), ("spot_raw", SPOT_KEY)):
         assert_unique_key(store.read(name), key, name)
-    markets = store.read("markets").select(*MARKET_COLUMNS)
-    books = store.read("books").select(*BOOK_COLUMNS)
-    store.replace_many(derived_tables(markets, books),
-                       {name: PARTITION_COLUMN for name in ("order_levels", "price_tracker", "arbitrage")})
+    state = f"markets {store.last('markets')[0]}, books {store.last('books')[0]}"
+    names = ("order_levels", "price_tracker", "arbitrage")
+    if all(store.last(name)[1] == state for name in names):
+        return
+    tables = derived_tables(store.read("markets").select(*MARKET_COLUMNS), store.read("books").select(*BOOK_COLUMNS))
+    store.commit({name: store.stage(name, tables[name], PARTITION_COLUMN, built_from=state) for name in names})
 
 
 def table_counts(store: TableStore) -> DataFrame:

@@ -1,23 +1,30 @@
-"""Stored tables: immutable Parquet versions under one root plus an append-only commit log.
-
-Plain Parquet has no ``MERGE``, and a job must never overwrite a folder that
-its own plan is still reading.  Each write therefore goes to a fresh version
-folder ``<root>/<table>/v<N>``; the write becomes visible only when a commit
-record naming it is appended to ``<root>/_commits``.  One record can name
-several tables, so a batch that updates two tables commits both or neither.
-A failed job leaves an uncommitted folder that the next attempt overwrites.
+"""Stored tables: immutable Parquet folders under one root plus an append-only commit log.
+
+Plain Parquet has no ``MERGE``, and a job must never overwrite a folder that its
+own plan is still reading.  Each write therefore goes to a fresh folder
+``<root>/<table>/version=<N>`` and becomes visible only with a commit record under
+``<root>/_log``.  A record may replace a whole table or only some of its dates, so
+a small batch writes the dates it touches and the others stay where they are.  A
+batch that updates several tables commits all of them or none; a failed job leaves
+an uncommitted folder that the next attempt overwrites.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.session import shared_dir
 
-COMMIT_SCHEMA = "table string, version bigint, path string, batch_id bigint"
+LOG_SCHEMA = ("table string, version bigint, whole boolean, replaced array<string>, written array<string>, "
+              "columns string, built_from string, batch_id bigint")
 PARTITION_COLUMN = "snapshot_date"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder name Spark gives to NULL partition values
 
 
 def default_root(spark: SparkSession, name: str) -> str:
@@ -30,6 +37,33 @@ def default_root(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/marketlens/{namespace}/{name}"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A written but not yet visible change of one table.
+
+    ``replaced`` lists the date folders it supplies or clears (all of them if
+    ``whole``), ``written`` those that hold files.
+    """
+
+    version: int
+    path: str
+    whole: bool
+    replaced: list[str]
+    written: list[str]
+    schema: StructType
+    built_from: str | None = None
+
+
+def date_folder(column: str = PARTITION_COLUMN) -> Column:
+    """Name of the folder that holds a row of a date-partitioned table."""
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NO_DATE)))
+
+
+def date_folders(df: DataFrame, column: str = PARTITION_COLUMN) -> list[str]:
+    """The distinct date folders of the rows: one short text per day."""
+    return [r[0] for r in df.select(date_folder(column)).distinct().collect()]
+
+
 class TableStore:
     """Versioned tables under ``root``."""
 
@@ -37,91 +71,120 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> DataFrame | None:
+    def _state(self, name: str) -> tuple[int, str | None, StructType, dict[str, int]] | None:
+        """Newest version of a table, what it was built from, its columns, and the version of each date folder."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").where(F.col("table") == name)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
+        # A NULL folder stands for the table itself; the other rows are one per date.
+        each = log.select("*", F.explode(F.concat("replaced", F.array(F.lit(None).cast("string")))).alias("folder"))
+        table = F.col("folder").isNull()
+        newest = each.groupBy("folder").agg(
+            F.max_by(F.struct("version", F.array_contains("written", F.col("folder")).alias("filled"), "built_from",
+                              F.when(table, F.col("columns")).alias("columns")), "version").alias("last"),
+            F.max(F.when(F.col("whole"), F.col("version"))).alias("base")).collect()
+        if not newest:
+            return None
+        head = next(r for r in newest if r.folder is None)
+        folders = {r.folder: r.last.version for r in newest if r.last.filled and r.last.version >= head.base}
+        return head.last.version, head.last.built_from, StructType.fromJson(json.loads(head.last.columns)), folders
 
-    def current(self) -> dict[str, tuple[int, str]]:
-        """Latest committed version and path of every table (a handful of rows)."""
-        log = self.commits()
-        if log is None:
-            return {}
-        latest = (log.groupBy("table")
-                  .agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
-                  .select("table", "v.version", "v.path"))
-        return {r["table"]: (r["version"], r["path"]) for r in latest.collect()}
+    def last(self, name: str) -> tuple[int, str | None]:
+        """Newest committed version of a table (0 if there is none) and what it was built from."""
+        state = self._state(name)
+        return state[:2] if state else (0, None)
 
     def exists(self, name: str) -> bool:
-        return name in self.current()
+        return self.last(name)[0] > 0
 
     def read(self, name: str) -> DataFrame:
-        cur = self.current()
-        if name not in cur:
+        found = self.read_or_none(name)
+        if found is None:
             raise KeyError(f"no committed version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(cur[name][1])
+        return found
 
     def read_or_none(self, name: str) -> DataFrame | None:
-        cur = self.current()
-        return self.spark.read.parquet(cur[name][1]) if name in cur else None
+        """The committed table: each date from the newest version that replaced it."""
+        state = self._state(name)
+        if state is None:
+            return None
+        _, _, columns, folders = state
+        return self._read(name, [f"{self.root}/{name}/version={version}/{folder}".rstrip("/")
+                                 for folder, version in sorted(folders.items())], columns)
+
+    def read_staged(self, name: str, staged: Staged) -> DataFrame:
+        """What a staged change wrote, to build further tables from it instead of recomputing."""
+        return self._read(name, [f"{staged.path}/{folder}".rstrip("/") for folder in staged.written], staged.schema)
 
-    def stage(self, name: str, df: DataFrame, partition_by: str | None = None,
-              staged: dict[str, tuple[int, str]] | None = None) -> tuple[int, str]:
-        """Write ``df`` as the next version of ``name`` without making it visible.
+    def _read(self, name: str, places: list[str], schema: StructType) -> DataFrame:
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*places)
+                .select(*schema.names))
 
-        Returns ``(version, path)``; pass a list of these to ``commit``.  A job can
-        read a staged path to build further tables from it instead of recomputing.
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None, folders: list[str] | None = None,
+              built_from: str | None = None) -> Staged:
+        """Writes ``df`` as the next version of ``name`` without making it visible.
+
+        With ``folders``, ``df`` replaces only these date folders of the table.
         """
-        cur = self.current()
-        version = cur.get(name, (0, None))[0] + 1
-        return version, self._stage(name, version, df, partition_by)
-
-    def commit(self, staged: dict[str, tuple[int, str]], batch_id: int | None = None) -> None:
-        """Make every staged version visible with one commit record."""
-        records = [(name, v, path, batch_id) for name, (v, path) in staged.items()]
-        (self.spark.createDataFrame(records, COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(self.log_path))
-
-    def _stage(self, name: str, version: int, df: DataFrame,
-               partition_by: str | None) -> str:
-        path = f"{self.root}/{name}/v{version:08d}"
-        writer = df
+        version = self.last(name)[0] + 1
+        path = f"{self.root}/{name}/version={version}"
         if partition_by:
             # Let AQE size the files of each partition: small dates are merged,
             # a heavy date is split over several tasks.
-            writer = df.hint("rebalance", partition_by)
-        w = writer.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(path)
-        return path
-
-    def replace_many(self, tables: dict[str, DataFrame],
-                     partition_by: dict[str, str | None] | None = None,
-                     batch_id: int | None = None) -> dict[str, str]:
-        """Write every table as its next version and commit them together."""
-        partition_by = partition_by or {}
-        cur = self.current()
-        records = []
-        for name, df in tables.items():
-            version = cur.get(name, (0, None))[0] + 1
-            path = self._stage(name, version, df, partition_by.get(name))
-            records.append((name, version, path, batch_id))
-        (self.spark.createDataFrame(records, COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(self.log_path))
-        return {r[0]: r[2] for r in records}
+            df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+            files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+            written = sorted({file.rsplit("/", 2)[1] for file in files})
+        else:
+            df.write.mode("overwrite").parquet(path)
+            written = [""]
+        return Staged(version, path, folders is None, written if folders is None else folders, written, df.schema,
+                      built_from)
+
+    def commit(self, staged: dict[str, Staged], batch_id: int | None = None) -> None:
+        """Makes every staged change visible with one commit record."""
+        records = [(name, s.version, s.whole, s.replaced, s.written, s.schema.json(), s.built_from, batch_id)
+                   for name, s in staged.items()]
+        if records:
+            self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
 
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Drop-and-rebuild of one table; returns the stored table read back."""
-        path = self.replace_many({name: df}, {name: partition_by})[name]
-        return self.spark.read.parquet(path)
+        self.commit({name: self.stage(name, df, partition_by)})
+        return self.read(name)
+
+    def merge(self, name: str, news: DataFrame, keys: list[str], version: Column,
+              partition_by: str | None = None) -> Staged | None:
+        """Stages the keyed upsert of ``news`` (see :func:`newer_rows`); None if there is nothing new.
+
+        ``partition_by`` must be derived from key columns, so that a key never spans
+        two dates; then only the dates of ``news`` are read and written.
+        """
+        current = self.read_or_none(name)
+        if current is None:
+            return self.stage(name, news, partition_by)
+        folders = None
+        if partition_by:
+            folders = date_folders(news, partition_by)
+            current = current.where(date_folder(partition_by).isin(folders))
+        if news.isEmpty():
+            return None
+        return self.stage(name, upsert(current, news.select(*current.columns), keys, [version.desc()]), partition_by,
+                          folders)
+
+
+def newer_rows(current: DataFrame | None, batch: DataFrame, keys: list[str], version: Column) -> DataFrame:
+    """The greatest ``version`` of each key in ``batch``, without those the stored table already has or surpasses."""
+    best = upsert(None, batch, keys, [version.desc()])
+    if current is None:
+        return best
+    stored = current.select(*keys, version.alias("_stored"))
+    return best.join(stored, keys, "left").where(F.col("_stored").isNull() | (version > F.col("_stored"))) \
+        .select(*best.columns)
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str],
@@ -138,23 +201,6 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str],
             .where(F.col("_pick") == 1).drop("_pick"))
 
 
-def upsert_partitions(target: DataFrame | None, batch: DataFrame, keys: list[str],
-                      order: list[Column], partition_col: str = PARTITION_COLUMN) -> DataFrame:
-    """``upsert`` restricted to the partitions the batch touches.
-
-    ``partition_col`` must be derived from key columns, so a key never spans two
-    partitions.  Stored partitions without batch rows pass through untouched
-    (no shuffle, no sort); only the touched ones are merged.  The touched dates
-    are one row per day in the batch, so their broadcast is bounded.
-    """
-    if target is None:
-        return upsert(None, batch, keys, order)
-    dates = F.broadcast(batch.select(partition_col).distinct())
-    touched = target.join(dates, partition_col, "left_semi")
-    untouched = target.join(dates, partition_col, "left_anti")
-    return untouched.unionByName(upsert(touched, batch, keys, order))
-
-
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys held by more than one row, or with a NULL part, with their row count ``n``."""
     any_null = None

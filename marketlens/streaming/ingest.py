@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.times import book_date
 from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
 from marketlens.operators import normalize as nz
 from marketlens.operators import sentiment as se
-from marketlens.plans.ingest import stage_books, store_books, store_markets, store_spot
-from marketlens.schemas import BOOK_COLUMNS, BOOK_KEY, LANDING, PRICE_TRACKER_COLUMNS, SPOT_COLUMNS, SPOT_KEY
+from marketlens.plans.ingest import dated_books, dated_spot, store_books, store_markets, store_spot
+from marketlens.schemas import BOOK_COLUMNS, BOOK_KEY, LANDING, SPOT_COLUMNS, SPOT_KEY
 from marketlens.sources.landing import market_entries
-from marketlens.sources.store import PARTITION_COLUMN, TableStore, upsert_partitions
+from marketlens.sources.store import PARTITION_COLUMN, Staged, TableStore, date_folder, date_folders, newer_rows
 
 Handler = Callable[[DataFrame, int], None]
+Derivation = Callable[[DataFrame], DataFrame]  # quotes of listed tokens to the rows of a kept table
 
 
 def landing_source(landing_dir: str, name: str) -> str:
@@ -62,76 +63,106 @@ def spot_handler(store: TableStore) -> Handler:
     return handle
 
 
-def _merge_books(store: TableStore, batch: DataFrame):
-    """Upserted books plus the (token_id, retrieve_time) runs whose books changed.
+def _replace_groups(store: TableStore, name: str, fresh: DataFrame, groups: DataFrame, time_col: str) -> Staged:
+    """Stages new rows for some groups of a table partitioned by the date of ``time_col``.
 
-    A run changes when a batch row lands in it, or when a batch row replaces the
-    stored row of its key that belonged to another run (the book moves).
+    ``groups`` holds the keys of every group to replace, ``time_col`` among them;
+    groups without fresh rows vanish.  Only the dates of the groups are written.
+    """
+    groups = groups.withColumn(PARTITION_COLUMN, F.to_date(time_col))
+    rows = fresh.withColumn(PARTITION_COLUMN, F.to_date(time_col))
+    old = store.read_or_none(name)
+    if old is None:
+        return store.stage(name, rows, PARTITION_COLUMN)
+    folders = date_folders(groups)
+    kept = old.where(date_folder().isin(folders)).join(groups, groups.columns, "left_anti")
+    return store.stage(name, kept.unionByName(rows), PARTITION_COLUMN, folders)
+
+
+def _replace_runs(store: TableStore, name: str, derive: Derivation, listed: DataFrame, books: DataFrame,
+                  tokens: DataFrame) -> Staged:
+    """Stages ``name`` with every run of every question renewed that ``tokens`` touches.
+
+    ``tokens`` holds ``question_id, retrieve_time``.  All tokens of a question are
+    read again, because its outcome set depends on them together.
+    """
+    runs = tokens.distinct().persist(StorageLevel.DISK_ONLY)
+    span = runs.agg(F.min("retrieve_time"), F.max("retrieve_time")).first()
+    wanted = runs.join(listed.select("question_id", "token_id"), "question_id").select("token_id", "retrieve_time")
+    # The bounds reach the scan, which skips files of other times.
+    touched = books.where(F.col("retrieve_time").between(*span)) \
+        .join(wanted.distinct(), ["token_id", "retrieve_time"], "left_semi")
+    times = runs.select("question_id", F.timestamp_seconds("retrieve_time").alias("retrieve_time"))
+    # A token can be listed by several questions; only the touched ones are renewed.
+    quotes = bk.listed_run_quotes(listed, touched).join(times, ["question_id", "retrieve_time"], "left_semi")
+    staged = _replace_groups(store, name, derive(quotes), times, "retrieve_time")
+    runs.unpersist()
+    return staged
+
+
+def follow_catalogue(store: TableStore, name: str, derive: Derivation, markets: DataFrame) -> None:
+    """Brings ``name`` up to the current catalogue, with or without new books.
+
+    ``listed_tokens`` keeps the tokens and market attributes that the table was
+    derived with.  Questions whose tokens or attributes differ now, newly listed
+    ones included, are derived again from all their stored books.
+    """
+    now, old = bk.listed_tokens(markets), store.read_or_none("listed_tokens")
+    if old is None:
+        store.commit({"listed_tokens": store.stage("listed_tokens", now)})
+        return
+    now = now.persist(StorageLevel.DISK_ONLY)
+    changed = now.subtract(old).unionByName(old.subtract(now)).select("question_id").distinct() \
+        .persist(StorageLevel.DISK_ONLY)
+    if not changed.isEmpty():
+        staged = {"listed_tokens": store.stage("listed_tokens", now)}
+        books = store.read_or_none("books")
+        if books is not None:
+            tokens = now.unionByName(old).join(changed, "question_id", "left_semi").select("question_id", "token_id")
+            runs = books.select("token_id", "retrieve_time").distinct().join(tokens.distinct(), "token_id") \
+                .select("question_id", "retrieve_time")
+            if not runs.isEmpty():
+                staged[name] = _replace_runs(store, name, derive, now, books.select(*BOOK_COLUMNS), runs)
+        store.commit(staged)
+    changed.unpersist()
+    now.unpersist()
+
+
+def derived_handler(store: TableStore, name: str, derive: Derivation) -> Handler:
+    """Keeps ``books`` and a table derived from their quotes current, committed together.
+
+    Only the runs of questions whose books changed are derived again: those of the
+    batch's newer books, and those that lose a book because it moved to another run.
+    The catalogue is the one :func:`follow_catalogue` stored.
     """
-    current = store.read_or_none("books")
-    normalized = nz.normalize_books(batch).withColumn(
-        PARTITION_COLUMN, book_date("timestamp_unix"))
-    merged = upsert_partitions(current, normalized, BOOK_KEY, nz.book_version_order())
-    touched = normalized.select("token_id", "retrieve_time")
-    if current is not None:
-        moved_from = current.join(normalized.select("token_id", "timestamp_unix", "side").distinct(),
-                                  ["token_id", "timestamp_unix", "side"], "left_semi")
-        touched = touched.unionByName(moved_from.select("token_id", "retrieve_time"))
-    return merged, touched.distinct()
-
-
-def _with_date(df: DataFrame, col: str = "retrieve_time") -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, F.to_date(col))
-
-
-def price_tracker_handler(store: TableStore, markets: Callable[[], DataFrame]) -> Handler:
-    """Keeps ``books`` and ``price_tracker`` current; only runs touched by the batch
-    are recomputed, and both tables are committed together."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged, touched = _merge_books(store, batch)
-        staged = stage_books(store, merged)
-        books = store.spark.read.parquet(staged["books"][1]).select(*BOOK_COLUMNS)
-        fresh = bk.price_tracker(bk.token_run_quotes(
-            markets(), books.join(touched, ["token_id", "retrieve_time"], "left_semi")))
-        touched_ts = touched.select("token_id", F.timestamp_seconds("retrieve_time").alias("retrieve_time"))
-        old = store.read_or_none("price_tracker")
-        tracker = fresh if old is None else old.drop(PARTITION_COLUMN).join(
-            touched_ts, ["token_id", "retrieve_time"], "left_anti").unionByName(fresh)
-        staged["price_tracker"] = store.stage(
-            "price_tracker", _with_date(tracker.select(*PRICE_TRACKER_COLUMNS)), PARTITION_COLUMN)
-        store.commit(staged, batch_id)
+        current = store.read_or_none("books")
+        news = newer_rows(current, dated_books(nz.normalize_books(batch)), BOOK_KEY, nz.book_version()) \
+            .persist(StorageLevel.DISK_ONLY)
+        merged = store.merge("books", news, BOOK_KEY, nz.book_version(), PARTITION_COLUMN)
+        if merged:
+            staged = {"books": merged}
+            runs, books = news.select("token_id", "retrieve_time"), store.read_staged("books", merged)
+            if current is not None:
+                moved = current.join(news.select(*BOOK_KEY), BOOK_KEY, "left_semi")
+                runs = runs.unionByName(moved.select("token_id", "retrieve_time"))
+                books = current.where(~date_folder().isin(merged.replaced)).unionByName(books)
+            listed = store.read("listed_tokens")
+            questions = runs.distinct().join(listed.select("question_id", "token_id"), "token_id") \
+                .select("question_id", "retrieve_time")
+            staged[name] = _replace_runs(store, name, derive, listed, books.select(*BOOK_COLUMNS), questions)
+            store.commit(staged, batch_id)
+        news.unpersist()
     return handle
 
 
 ALERT_COLUMNS = ["question_id", "market_id", "retrieve_time", "profit_pct"]
 
 
-def arbitrage_alerts_handler(store: TableStore, markets: Callable[[], DataFrame]) -> Handler:
-    """Keeps ``books`` and the ``arbitrage_alerts`` table current.
-
-    The questions and runs touched by a batch are re-evaluated from all their
-    tokens' books; alerts that no longer qualify are withdrawn, and an alert
-    key is stored once.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged, touched = _merge_books(store, batch)
-        staged = stage_books(store, merged)
-        books = store.spark.read.parquet(staged["books"][1]).select(*BOOK_COLUMNS)
-        listed = bk.listed_tokens(markets()).select("question_id", "token_id")
-        touched_q = touched.join(listed, "token_id").select("question_id", "retrieve_time").distinct()
-        run_tokens = touched_q.join(listed, "question_id").select("token_id", "retrieve_time").distinct()
-        quotes = bk.token_run_quotes(markets(), books.join(run_tokens, ["token_id", "retrieve_time"], "left_semi"))
-        flagged = (arb.build_arbitrage(arb.best_asks(quotes)).where(F.col("is_arbitrage") == 1)
-                   .select("question_id", "market_id", "retrieve_time",
-                           arb.profit_pct().alias("profit_pct")))
-        touched_ts = touched_q.select("question_id", F.timestamp_seconds("retrieve_time").alias("retrieve_time"))
-        old = store.read_or_none("arbitrage_alerts")
-        alerts = flagged if old is None else old.drop(PARTITION_COLUMN).join(
-            touched_ts, ["question_id", "retrieve_time"], "left_anti").unionByName(flagged)
-        staged["arbitrage_alerts"] = store.stage(
-            "arbitrage_alerts", _with_date(alerts.select(*ALERT_COLUMNS)), PARTITION_COLUMN)
-        store.commit(staged, batch_id)
-    return handle
+def arbitrage_alerts(quotes: DataFrame) -> DataFrame:
+    """One alert per question and run that is an arbitrage."""
+    return (arb.build_arbitrage(arb.best_asks(quotes)).where(F.col("is_arbitrage") == 1)
+            .select("question_id", "market_id", "retrieve_time", arb.profit_pct().alias("profit_pct")))
 
 
 BAR_COLUMNS = ["currency_pair", "hour_start", "open", "high", "low", "close", "snapshots"]
@@ -144,30 +175,23 @@ def spot_hourly_handler(store: TableStore) -> Handler:
     re-aggregated, so a snapshot that lands late still updates its own hour.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_or_none("spot")
-        levels = nz.spot_batch(batch).withColumn(
-            PARTITION_COLUMN, F.to_date(F.timestamp_seconds("retrieve_time")))
-        merged = upsert_partitions(current, levels, SPOT_KEY, nz.spot_version_order())
-        staged = {"spot": store.stage("spot", merged, PARTITION_COLUMN)}
-        spot = store.spark.read.parquet(staged["spot"][1]).select(*SPOT_COLUMNS)
-        snaps = levels.select("currency_pair", "retrieve_time").distinct()
-        fresh_mids = se.spot_mid_prices(
-            spot.join(snaps, ["currency_pair", "retrieve_time"], "left_semi"))
-        snaps_ts = snaps.select("currency_pair", F.timestamp_seconds("retrieve_time").alias("orderbook_ts"))
-        old_mids = store.read_or_none("spot_mids")
-        mids = fresh_mids if old_mids is None else old_mids.drop(PARTITION_COLUMN).join(
-            snaps_ts, ["currency_pair", "orderbook_ts"], "left_anti").unionByName(fresh_mids)
-        hours = snaps_ts.select("currency_pair", F.date_trunc("hour", "orderbook_ts").alias("hour_start")).distinct()
-        in_hours = (mids.withColumn("hour_start", F.date_trunc("hour", "orderbook_ts"))
-                    .join(hours, ["currency_pair", "hour_start"], "left_semi"))
-        fresh_bars = hourly_spot_bars(in_hours)
-        old_bars = store.read_or_none("spot_mid_bars")
-        bars = fresh_bars if old_bars is None else old_bars.drop(PARTITION_COLUMN).join(
-            hours, ["currency_pair", "hour_start"], "left_anti").unionByName(fresh_bars)
-        staged["spot_mids"] = store.stage("spot_mids", _with_date(mids, "orderbook_ts"), PARTITION_COLUMN)
-        staged["spot_mid_bars"] = store.stage(
-            "spot_mid_bars", _with_date(bars.select(*BAR_COLUMNS), "hour_start"), PARTITION_COLUMN)
-        store.commit(staged, batch_id)
+        news = newer_rows(store.read_or_none("spot"), dated_spot(nz.spot_batch(batch)), SPOT_KEY, nz.spot_version()) \
+            .persist(StorageLevel.DISK_ONLY)
+        merged = store.merge("spot", news, SPOT_KEY, nz.spot_version(), PARTITION_COLUMN)
+        if merged:
+            snaps = news.select("currency_pair", "retrieve_time").distinct()
+            # A snapshot's levels share its date, so the written dates hold all of them.
+            levels = store.read_staged("spot", merged).select(*SPOT_COLUMNS)
+            fresh_mids = se.spot_mid_prices(levels.join(snaps, ["currency_pair", "retrieve_time"], "left_semi"))
+            times = snaps.select("currency_pair", F.timestamp_seconds("retrieve_time").alias("orderbook_ts"))
+            mids = _replace_groups(store, "spot_mids", fresh_mids, times, "orderbook_ts")
+            hours = times.select("currency_pair", F.date_trunc("hour", "orderbook_ts").alias("hour_start")).distinct()
+            in_hours = (store.read_staged("spot_mids", mids).withColumn("hour_start", F.date_trunc("hour", "orderbook_ts"))
+                        .join(hours, ["currency_pair", "hour_start"], "left_semi"))
+            bars = _replace_groups(store, "spot_mid_bars", hourly_spot_bars(in_hours).select(*BAR_COLUMNS), hours,
+                                   "hour_start")
+            store.commit({"spot": merged, "spot_mids": mids, "spot_mid_bars": bars}, batch_id)
+        news.unpersist()
     return handle
 
 

@@ -11,7 +11,8 @@ from marketlens.plans import ingest, quality, reports, sentiment, tables
 JOBS = [(m, n) for m in (ingest, quality, reports, sentiment, tables)
         for n in dir(m) if not n.startswith("_") and callable(getattr(m, n))
         and getattr(getattr(m, n), "__module__", "") == m.__name__
-        and n not in ("store_markets", "store_books", "store_spot", "stage_books", "refresh",
+        and n not in ("store_markets", "store_books", "store_spot", "upsert_table",
+                      "text_twin", "dated_books", "dated_spot", "refresh",
                       "table_counts", "derived_tables", "winner_classifier", "csv_stage_roundtrip",
                       "load_markets", "load_books", "load_spot", "daily_refresh",
                       "build_order_levels", "build_price_tracker", "build_arbitrage")]

@@ -15,6 +15,7 @@ import pytest
 from marketlens.plans import common as C
 from marketlens.plans import streams
 from marketlens.operators import arbitrage as arb
+from tests.builders import book, books_df, market, pages_df
 from tests.compare import norm
 
 TABLES = ("market_pages", "book_snapshots", "spot_depth")
@@ -76,3 +77,45 @@ def test_spot_hourly_bars_count_late_snapshots(spark, landing):
     bars = streams.spot_mid_hourly_stream(spark, landing, max_files_per_trigger=1)
     expected = hourly_spot_bars(se.spot_mid_prices(C.spot(spark, landing)))
     assert rows(bars) == rows(expected.select(*bars.columns))
+
+
+def land(folder: str, name: str, df, part: str) -> None:
+    """One more arrival file of a landing table."""
+    path = f"{folder}/{name}.parquet"
+    os.makedirs(path, exist_ok=True)
+    pq.write_table(df.toArrow(), f"{path}/{part}.parquet")
+
+
+def test_derived_streams_follow_the_catalogue(spark, scratch):
+    day = 86_400
+    run = 1_795_000_000
+
+    def expected(job):
+        if job == "stream_price_tracker":
+            return C.price_tracker(spark, scratch)
+        return C.arbitrage(spark, scratch).where("is_arbitrage = 1").select(
+            "question_id", "market_id", "retrieve_time", arb.profit_pct().alias("profit_pct"))
+
+    def check():
+        found = {}
+        for job in ("stream_price_tracker", "stream_arbitrage_alerts"):
+            found[job] = rows(getattr(streams, job)(spark, scratch))
+            assert found[job] == rows(expected(job))
+        return [len(x) for x in found.values()]
+
+    first = market("q1", "Old text?")
+    land(scratch, "market_pages", pages_df(spark, [(1, run - 60, [first])]), "a")
+    cheap = [book(t, run, bids=[("0.3", "5")], asks=[("0.4", "5")]) for t in ("t1", "t2", "u1", "u2")]
+    land(scratch, "book_snapshots", books_df(spark, cheap), "a")
+    assert check() == [2, 1]
+    # Pages only: another text and winner for q1; q2 is listed after its books.
+    late = market("q2", "New?", tokens=(("u1", "Yes"), ("u2", "No")))
+    land(scratch, "market_pages", pages_df(spark, [(2, run + day, [market("q1", "New text?", winners=[True, False]), late])]), "b")
+    assert check() == [4, 2]
+    # Another run, and a book that moves to it from the first one.
+    more = [book("t1", run + day, asks=[("0.7", "5")], book_ms=run * 1000), book("t2", run + day, asks=[("0.4", "5")])]
+    land(scratch, "book_snapshots", books_df(spark, more), "b")
+    check()
+    # A token leaves its question.
+    land(scratch, "market_pages", pages_df(spark, [(3, run + 2 * day, [market("q2", "New?", tokens=(("u1", "Yes"),))])]), "c")
+    check()
