@@ -22,16 +22,18 @@ TOKEN = ["question_id", "token_id"]
 
 
 def token_features(quotes: DataFrame, before: F.Column | None = None) -> DataFrame:
-    """Per (question_id, token_id) aggregates of two-sided runs, optionally only runs
-    satisfying ``before`` (a condition on the quote rows)."""
-    rows = quotes.where(F.col("ask_price").isNotNull() & F.col("bid_price").isNotNull())
-    if before is not None:
-        rows = rows.where(before)
-    mid = (F.col("ask_price") + F.col("bid_price")) / 2
-    total = F.col("bid_shares") + F.col("ask_shares")
-    imbalance = F.when(total != 0, (F.col("bid_shares") - F.col("ask_shares")) / total)
+    """Per (question_id, token_id) aggregates of its runs with orders, optionally only runs
+    satisfying ``before`` (a condition on the quote rows).
+
+    A share pays between $0 and $1, so a side without orders counts as a bid of 0 or an ask of 1.
+    """
+    rows = quotes if before is None else quotes.where(before)
+    ask, bid = F.coalesce("ask_price", F.lit(1.0)), F.coalesce("bid_price", F.lit(0.0))
+    bids, asks = F.coalesce("bid_shares", F.lit(0.0)), F.coalesce("ask_shares", F.lit(0.0))
+    mid = (ask + bid) / 2
+    imbalance = F.when(bids + asks != 0, (bids - asks) / (bids + asks))
     rows = rows.select(*TOKEN, "outcome", "retrieve_time", mid.alias("mid"),
-                       (F.col("ask_price") - F.col("bid_price")).alias("spread"),
+                       (ask - bid).alias("spread"),
                        imbalance.alias("imbalance"))
     return (rows.groupBy(*TOKEN)
             .agg(F.first("outcome", ignorenulls=True).alias("outcome"),

@@ -1,52 +1,81 @@
-"""Presentation of report tables: display names, UTC time text and rounded numbers."""
+"""Presentation of report tables: display names, UTC time text and formatted numbers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Display names of report columns.
-DISPLAY_NAMES = {
+# Display names of the columns each report shows, in their order.
+MOVER_LABELS = {
+    "question_id": "Question ID",
     "question": "Question",
+    "token_id": "token_id",
     "tags": "Tags",
     "outcome": "Outcome",
-    "yes_price": "Yes Price",
-    "no_price": "No Price",
-    "guaranteed_profit_percentage": "Guaranteed Profit",
-    "current_price": "Current Price",
-    "prev_list_price": "Previous Price",
-    "price_change": "Price Change",
-    "pct_change": "Change %",
-    "ask_price": "Ask",
-    "bid_price": "Bid",
-    "spread": "Spread",
-    "spread_pct": "Spread %",
-    "bid_shares": "Bid Shares",
-    "ask_shares": "Ask Shares",
-    "market_end_date": "Market End Date",
-    "hours_until_close": "Hours Until Close",
-    "last_refresh": "Last Refresh",
+    "current_price": "Current Trading Price ($)",
+    "prev_list_price": "Previous Trading Price ($)",
+    "price_change": "Price Change ($)",
+    "pct_change": "Price Change (%)",
+}
+REPORT_LABELS = {
+    "arbitrage_opportunities": {
+        "question": "Question",
+        "tags": "Tags",
+        "yes_price": "Yes Price",
+        "no_price": "No Price",
+        "guaranteed_profit_percentage": "Guaranteed Profit %",
+    },
+    "top_gainers": MOVER_LABELS,
+    "top_losers": MOVER_LABELS,
+    "top_absolute_movers": MOVER_LABELS,
+    "widest_spreads": {
+        "question": "Question",
+        "outcome": "Outcome",
+        "tags": "Tags",
+        "ask_price": "Ask Price",
+        "bid_price": "Bid Price",
+        "spread": "Spread ($)",
+        "spread_pct": "Spread (%)",
+        "bid_shares": "# of Bid Shares (Volume)",
+        "ask_shares": "# of Ask Shares (Volume)",
+    },
+    "closing_by_tag": {
+        "question": "Question",
+        "tag": "Tags",
+        "market_end_date": "Market End Date",
+        "hours_until_close": "Hours until Market Close",
+    },
 }
 
-PERCENT_COLUMNS = ("guaranteed_profit_percentage", "pct_change", "spread_pct")
-PRICE_COLUMNS = ("yes_price", "no_price", "current_price", "prev_list_price", "price_change",
-                 "ask_price", "bid_price", "spread")
-
-
-def format_report(df: DataFrame) -> DataFrame:
-    """Report rows as display text: times as ``yyyy-MM-dd HH:mm:ss UTC``, percentages
-    to two decimals with ``%``, prices to three decimals, tags joined; columns renamed."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        kind = f.dataType.typeName()
-        if kind == "timestamp":
-            c = F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC"))
-        elif f.name in PERCENT_COLUMNS:
-            c = F.concat(F.format_string("%.2f", F.round(c, 2)), F.lit("%"))
-        elif f.name in PRICE_COLUMNS:
-            c = F.format_string("%.3f", F.round(c, 3))
-        elif kind == "array":
-            c = F.array_join(c, ", ")
-        cols.append(c.alias(DISPLAY_NAMES.get(f.name, f.name)))
-    return df.select(*cols)
+
+def number_text(c: Column) -> Column:
+    """A number rounded to 6 decimals in its shortest form with a fraction digit, never an exponent."""
+    text = F.regexp_replace(F.format_string("%.6f", F.round(c, 6)), r"(\.\d+?)0+\z", "$1")
+    return F.when(c.isNotNull(), F.when(text == "-0.0", F.lit("0.0")).otherwise(text))
+
+
+def cell_text(name: str, kind: str) -> Column:
+    """A report column as display text; NULL stays NULL."""
+    c = F.col(name)
+    if kind == "timestamp":
+        return F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC"))
+    if kind == "array":
+        return F.array_join(c, ", ")
+    if name in ("yes_price", "no_price"):
+        return F.when(c.isNotNull(), F.format_string("%.3f", c))
+    if name == "guaranteed_profit_percentage":
+        return F.when(c.isNotNull(), F.format_string("%.2f%%", c))
+    return number_text(c) if kind in ("double", "float") else c.cast("string")
+
+
+def report_cells(reports: dict[str, DataFrame]) -> DataFrame:
+    """``report, rank, label, value`` of every shown cell of ranked reports, named as in ``REPORT_LABELS``."""
+    def cells(name: str, df: DataFrame) -> DataFrame:
+        kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+        shown = F.array(*[F.struct(F.lit(label).alias("label"), cell_text(c, kinds[c]).alias("value"))
+                          for c, label in REPORT_LABELS[name].items()])
+        return df.select(F.lit(name).alias("report"), F.col("rank").cast("int").alias("rank"), F.inline(shown))
+
+    return reduce(DataFrame.unionByName, [cells(name, df) for name, df in reports.items()])

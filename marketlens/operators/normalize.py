@@ -163,21 +163,46 @@ def _level_ms(levels: Column) -> Column:
                                  l["timestamp"].try_cast("decimal(20,0)")))
 
 
+def book_seconds() -> Column:
+    """Epoch seconds of a landed book: its earliest level time, else its own; NULL if it has neither."""
+    empty_levels = F.array().cast("array<struct<price:string,size:string,timestamp:string>>")
+    levels = F.concat(*[_level_ms(F.coalesce(F.col(side), empty_levels)) for side in ("bids", "asks")])
+    book_ms = F.when(F.col("timestamp").rlike(DIGITS), F.col("timestamp").try_cast("decimal(20,0)"))
+    return F.bround(F.coalesce(F.array_min(levels), book_ms) / F.lit(1000), 0).cast("bigint")
+
+
+def books_since(snapshots: DataFrame, tokens: DataFrame, runs: int) -> DataFrame:
+    """Landed books from the ``runs`` newest runs on in which some of ``tokens`` has orders.
+
+    The greatest retrieve time wins each book key, so older rows cannot change
+    these runs.  A narrow pass finds the time: per key, the newest run counts only
+    if none of its rows is without prices there, which can make the time too
+    early but never too late.  The filter reaches the scan.
+    """
+    def bare(side: str) -> Column:
+        return ~F.coalesce(F.exists(side, lambda l: price_key(l["price"]).isNotNull()), F.lit(False))
+
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), bare(s).alias("bare")) for s in ("bids", "asks")])
+    newest = (snapshots.where(F.col("status") == 200)
+              .select("token_id", book_seconds().alias("timestamp_unix"), "retrieve_time", F.inline(sides))
+              .where(F.col("timestamp_unix").isNotNull())
+              .groupBy("token_id", "timestamp_unix", "side").agg(F.max(F.struct("retrieve_time", "bare")).alias("last"))
+              .where(~F.col("last.bare")).join(tokens.select("token_id"), "token_id", "left_semi")
+              .select("last.retrieve_time").distinct().orderBy(F.col("retrieve_time").desc()).limit(runs))
+    since = newest.agg(F.when(F.count(F.lit(1)) == runs, F.min("retrieve_time")).alias("since")) \
+        .select(F.coalesce("since", F.lit(0).cast("bigint"))).scalar()
+    return snapshots.where(F.col("retrieve_time") >= since)
+
+
 def normalize_books(snapshots: DataFrame) -> DataFrame:
     """A bid row and an ask row with a price-to-size map for every successful response.
 
     ``timestamp_unix`` is the earliest level time of either side, else the book's
     time, from ms to s rounded half to even; rows with neither are dropped.
     """
-    empty_levels = F.array().cast("array<struct<price:string,size:string,timestamp:string>>")
-    bids = F.coalesce(F.col("bids"), empty_levels)
-    asks = F.coalesce(F.col("asks"), empty_levels)
-    level_ms = F.array_min(F.concat(_level_ms(bids), _level_ms(asks)))
-    book_ms = F.when(F.col("timestamp").rlike(DIGITS), F.col("timestamp").try_cast("decimal(20,0)"))
-    ms = F.coalesce(level_ms, book_ms)
     parsed = (snapshots.where(F.col("status") == 200)
               .select("token_id", F.col("market").alias("market_id"), "asset_id",
-                      F.bround(ms / F.lit(1000), 0).cast("bigint").alias("timestamp_unix"),
+                      book_seconds().alias("timestamp_unix"),
                       "retrieve_time", "hash", "landed_at",
                       _level_entries(F.col("bids")).alias("bid_entries"),
                       _level_entries(F.col("asks")).alias("ask_entries"))

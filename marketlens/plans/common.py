@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
@@ -74,13 +75,29 @@ def spot(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spot_full(spark, landing_dir).select(*SPOT_COLUMNS)
 
 
-def quotes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per-token, per-run quotes joined to the catalogue (the price-tracker grain)."""
-    return bk.token_run_quotes(catalogue(spark, landing_dir), books(spark, landing_dir))
+def recent_books(spark: SparkSession, landing_dir: str, runs: int, paired: bool = False) -> DataFrame:
+    """Typed books of at least the newest ``runs`` runs with orders for listed tokens.
 
+    With ``paired``, only markets of at most two tokens count: their runs always have
+    a row in the arbitrage table.
+    """
+    listed = catalogue(spark, landing_dir)
+    tokens = bk.listed_tokens(listed.where(F.size("tokens") <= 2) if paired else listed)
+    landed = nz.books_since(snapshots(spark, landing_dir), tokens, runs)
+    return nz.load_books(nz.normalize_books(landed)).select(*BOOK_COLUMNS)
 
-def price_tracker(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bk.price_tracker(quotes(spark, landing_dir))
+
+def quotes(spark: SparkSession, landing_dir: str, runs: int | None = None) -> DataFrame:
+    """Per-token, per-run quotes joined to the catalogue (the price-tracker grain).
+
+    With ``runs``, older runs than the newest so many may be left out.
+    """
+    stored = recent_books(spark, landing_dir, runs) if runs else books(spark, landing_dir)
+    return bk.token_run_quotes(catalogue(spark, landing_dir), stored)
+
+
+def price_tracker(spark: SparkSession, landing_dir: str, runs: int | None = None) -> DataFrame:
+    return bk.price_tracker(quotes(spark, landing_dir, runs))
 
 
 def best_asks(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -91,5 +108,11 @@ def arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arb.build_arbitrage(best_asks(spark, landing_dir))
 
 
+def newest_arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The arbitrage table from its newest run on, perhaps with some older ones."""
+    stored = recent_books(spark, landing_dir, 1, paired=True)
+    return arb.build_arbitrage(arb.best_asks(bk.token_run_quotes(catalogue(spark, landing_dir), stored)))
+
+
 def order_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
     return bk.order_levels(catalogue(spark, landing_dir), books(spark, landing_dir))

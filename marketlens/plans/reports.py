@@ -9,13 +9,15 @@ from marketlens import AS_OF_DEFAULT
 from marketlens.operators import approx as ap
 from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
+from marketlens.operators import display as dp
 from marketlens.operators import reports as rp
+from marketlens.operators.snapshots import ranked
 from marketlens.plans import common as C
 
 
 def arbitrage_opportunities(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Flagged two-outcome arbitrages of the newest snapshot, best first."""
-    return arb.arbitrage_opportunities(C.arbitrage(spark, landing_dir))
+    return arb.arbitrage_opportunities(C.newest_arbitrage(spark, landing_dir))
 
 
 def arbitrage_history(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -31,27 +33,27 @@ def neg_risk_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def token_movers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.token_movers(C.price_tracker(spark, landing_dir))
+    return rp.token_movers(C.price_tracker(spark, landing_dir, runs=2))
 
 
 def top_gainers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.top_gainers(rp.token_movers(C.price_tracker(spark, landing_dir)))
+    return rp.top_gainers(rp.token_movers(C.price_tracker(spark, landing_dir, runs=2)))
 
 
 def top_losers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.top_losers(rp.token_movers(C.price_tracker(spark, landing_dir)))
+    return rp.top_losers(rp.token_movers(C.price_tracker(spark, landing_dir, runs=2)))
 
 
 def top_absolute_movers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.top_absolute_movers(rp.token_movers(C.price_tracker(spark, landing_dir)))
+    return rp.top_absolute_movers(rp.token_movers(C.price_tracker(spark, landing_dir, runs=2)))
 
 
 def widest_spreads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.widest_spreads(C.price_tracker(spark, landing_dir))
+    return rp.widest_spreads(C.price_tracker(spark, landing_dir, runs=1))
 
 
 def token_liquidity_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.token_liquidity_rank(C.price_tracker(spark, landing_dir))
+    return rp.token_liquidity_rank(C.price_tracker(spark, landing_dir, runs=1))
 
 
 def book_imbalance(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -59,16 +61,16 @@ def book_imbalance(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def closing_markets(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
-    return rp.closing_markets(C.quotes(spark, landing_dir), as_of)
+    return rp.closing_markets(C.quotes(spark, landing_dir, runs=1), as_of)
 
 
 def closing_by_tag(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT,
                    tag: str | None = None) -> DataFrame:
-    return rp.closing_by_tag(rp.open_in_newest(C.quotes(spark, landing_dir), as_of), tag)
+    return rp.closing_by_tag(rp.open_in_newest(C.quotes(spark, landing_dir, runs=1), as_of), tag)
 
 
 def distinct_tags(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
-    return rp.distinct_tags(rp.open_in_newest(C.quotes(spark, landing_dir), as_of))
+    return rp.distinct_tags(rp.open_in_newest(C.quotes(spark, landing_dir, runs=1), as_of))
 
 
 def daily_market_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def implied_probability_sum(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def depth_near_touch(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.depth_near_touch(C.catalogue(spark, landing_dir), C.books(spark, landing_dir))
+    return rp.depth_near_touch(C.catalogue(spark, landing_dir), C.recent_books(spark, landing_dir, runs=1))
 
 
 def hourly_mid_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -103,12 +105,27 @@ def approx_busiest_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ap.approx_busiest_tokens(C.snapshots(spark, landing_dir))
 
 
+def format_report(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
+    """Six reports as users read them, one row per cell: report, rank, display name, text."""
+    movers = rp.token_movers(C.price_tracker(spark, landing_dir, runs=2))
+    closing = closing_by_tag(spark, landing_dir, as_of)
+    return dp.report_cells({
+        "arbitrage_opportunities": arbitrage_opportunities(spark, landing_dir),
+        "top_gainers": rp.top_gainers(movers),
+        "top_losers": rp.top_losers(movers),
+        "top_absolute_movers": rp.top_absolute_movers(movers),
+        "widest_spreads": widest_spreads(spark, landing_dir),
+        "closing_by_tag": ranked(closing, [F.col(c).asc_nulls_first() for c in ("hours_until_close", "question", "tag")]),
+    })
+
+
 def winner_classifier(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
     """Chance that each token of a still-open market wins, from a model learned on the
     book histories of resolved markets.
 
-    Falls back to the last mid (the market's own price) when the resolved set
-    does not hold both winners and losers, since no model can be learned then.
+    Every open token with orders gets a row.  ``model`` says where its chance comes
+    from: ``logistic``, or ``last_mid`` (the market's own price) when no resolved
+    market with both winners and losers is there to learn from.
     """
     from marketlens.operators import classifier as cl
     from marketlens.session import ensure_checkpoint_dir
@@ -119,18 +136,18 @@ def winner_classifier(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_
     history = cl.token_features(quotes, F.col("retrieve_time") < F.col("market_end_date"))
     # Model fitting makes many passes; cut the lineage once (into spark.checkpoint.dir)
     # so each pass reads the small feature table instead of recomputing it.
-    training = history.join(labels, ["question_id", "token_id"]).dropna(subset=cl.FEATURES) \
+    training = history.join(labels, ["question_id", "token_id"]).where("label IS NOT NULL") \
         .checkpoint(eager=True)
     as_of_ts = F.timestamp_seconds(F.lit(as_of))
     open_markets = (C.catalogue(spark, landing_dir)
                     .where(F.timestamp_seconds("end_date_iso") > as_of_ts)
                     .select("question_id", "question"))
     current = (cl.token_features(quotes, F.col("retrieve_time") <= as_of_ts)
-               .join(open_markets, "question_id").dropna(subset=cl.FEATURES))
+               .join(open_markets, "question_id"))
     classes = training.select("label").distinct().limit(2).count()
     if classes < 2:
-        scored = current.withColumn("win_probability", F.col("last_mid"))
+        scored = current.withColumn("win_probability", F.col("last_mid")).withColumn("model", F.lit("last_mid"))
     else:
-        scored = cl.score_tokens(cl.fit_winner_model(training), current)
+        scored = cl.score_tokens(cl.fit_winner_model(training), current).withColumn("model", F.lit("logistic"))
     return scored.select("question_id", "question", "token_id", "outcome", "last_mid",
-                         "win_probability")
+                         "win_probability", "model")

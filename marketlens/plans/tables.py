@@ -68,7 +68,7 @@ def latest_snapshot_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The newest run is found on the per-run quotes, and only its books are unnested.
     """
-    markets, books = C.catalogue(spark, landing_dir), C.books(spark, landing_dir)
+    markets, books = C.catalogue(spark, landing_dir), C.recent_books(spark, landing_dir, runs=1)
     newest = bk.token_run_quotes(markets, books).select(F.max("retrieve_time")).scalar()
     latest_books = books.where(F.timestamp_seconds("retrieve_time") == newest)
     return bk.order_levels(markets, latest_books)

@@ -189,17 +189,38 @@ def test_normalize_tags_forms(spark):
     assert got == [["Sports", "NBA"]] * 4 + [[], None, None]
 
 
-def test_format_report(spark):
+def test_report_cells(spark):
     import datetime as dt
-    from marketlens.operators.display import format_report
-
-    df = spark.createDataFrame(
-        [("Q?", ["a", "b"], 0.7, 0.2, 10.0, dt.datetime(2026, 11, 30, 12, 0))],
-        "question string, tags array<string>, yes_price double, no_price double, "
-        "guaranteed_profit_percentage double, market_end_date timestamp")
-    row = format_report(df).first().asDict()
-    assert row == {"Question": "Q?", "Tags": "a, b", "Yes Price": "0.700", "No Price": "0.200",
-                   "Guaranteed Profit": "10.00%", "Market End Date": "2026-11-30 12:00:00 UTC"}
+    from marketlens.operators.display import report_cells
+
+    opportunities = spark.createDataFrame(
+        [(1, "It's A, B?", ["a", None, "b"], 0.7, 0.175, 12.5), (2, None, None, None, 0.0005, None)],
+        "rank int, question string, tags array<string>, yes_price double, no_price double, guaranteed_profit_percentage double")
+    closing = spark.createDataFrame([(1, "Q", None, dt.datetime(2026, 11, 30, 12), 12.0), (2, "Q", "x", None, 1234567.1234567),
+                                     (3, "Q", "y", None, -1e-9)],
+                                    "rank int, question string, tag string, market_end_date timestamp, hours_until_close double")
+    cells = report_cells({"arbitrage_opportunities": opportunities, "closing_by_tag": closing}).collect()
+    found = {}
+    for report, rank, label, value in cells:
+        found.setdefault((report, rank), {})[label] = value
+    assert found["arbitrage_opportunities", 1] == {
+        "Question": "It's A, B?", "Tags": "a, b", "Yes Price": "0.700", "No Price": "0.175", "Guaranteed Profit %": "12.50%"}
+    assert found["arbitrage_opportunities", 2] == {
+        "Question": None, "Tags": None, "Yes Price": None, "No Price": "0.001", "Guaranteed Profit %": None}
+    assert found["closing_by_tag", 1] == {
+        "Question": "Q", "Tags": None, "Market End Date": "2026-11-30 12:00:00 UTC", "Hours until Market Close": "12.0"}
+    assert [found["closing_by_tag", i]["Hours until Market Close"] for i in (2, 3)] == ["1234567.123457", "0.0"]
+
+
+def test_newest_runs_keep_their_books(spark):
+    """The newest run loses all its books of listed tokens but one side without prices; older runs count then."""
+    books = books_df(spark, [book("t1", 100, asks=[("0.4", "1")]), book("t1", 200, asks=[("0.5", "1")]),
+                             book("t1", 300, asks=[("0.6", "1")], book_ms=200_000), book("t1", 400, asks=[("x", "1")]),
+                             book("other", 500, asks=[("0.4", "1")])])
+    tokens = spark.createDataFrame([("t1",)], "token_id string")
+    since = lambda runs: sorted(r.retrieve_time for r in nz.books_since(books, tokens, runs).collect())
+    assert since(1) == [300, 400, 500]
+    assert since(2) == since(3) == [100, 200, 300, 400, 500]
 
 
 def test_bad_cells_do_not_stop_a_load(spark):

@@ -44,3 +44,9 @@ def test_catalogue_scan_reads_only_used_fields(spark, sf001):
 def test_successful_responses_filter_reaches_the_scan(spark, sf001):
     text = plan_text(C.books(spark, sf001))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)" in text
+
+
+def test_newest_run_filter_reaches_the_scan(spark, sf001):
+    plan = C.price_tracker(spark, sf001, runs=1)._jdf.queryExecution().executedPlan().toString()
+    assert any("book_snapshots" in line and "retrieve_time" in line.split("DataFilters")[1].split("Format")[0]
+               and ">=" in line for line in plan.split("\n") if "DataFilters" in line)
