@@ -13,8 +13,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (bag_minhash, byte_bpe, content_sort, line_spread, main_text, quantised_links, rank_profiles,
-                             source_mix, token_files)
+from marketlens.llm import (bag_minhash, byte_bpe, collocations, content_sort, line_spread, main_text, quality_cascade,
+                             quantised_links, rank_profiles, source_mix, token_files)
 from marketlens.session import shared_dir
 
 
@@ -84,3 +84,14 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     pages = table(spark, corpus_dir, "pages")
     texts = main_text.extract_main_text(pages.select("page_id", "url", "html"), main_text.train(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrases(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.mine_collocations(table(spark, corpus_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether it passes the quality rules."""
+    judged = quality_cascade.judge(table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    return judged.select("row.doc_id", *quality_cascade.MEASURES, "base_failed", "kept")
