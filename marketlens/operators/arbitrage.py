@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.books import listed_tokens
 from marketlens.operators.snapshots import latest_snapshot, ranked
 from marketlens.schemas import ARBITRAGE_COLUMNS
 
 QUESTION_RUN = ["question_id", "question", "retrieve_time"]
+MIN_EDGE = 1e-9  # a pair of shares must cost less than $1 by more than this
 BEST_ASK_KEY = ["question_id", "question", "tags", "outcome", "winner", "token_id",
                 "market_id", "asset_id", "retrieve_time", "market_end_date"]
 
@@ -116,3 +118,73 @@ def neg_risk_groups(markets: DataFrame, asks: DataFrame) -> DataFrame:
     return (per_group.join(sizes, "neg_risk_market_id")
             .select("neg_risk_market_id", "retrieve_time", "n_members", "priced", "yes_ask_sum",
                     (F.col("priced") == F.col("n_members")).alias("complete")))
+
+
+def arbitrage_capacity(arbitrage: DataFrame, markets: DataFrame, books: DataFrame) -> DataFrame:
+    """How many pairs of shares each flagged arbitrage can buy from the resting orders, and at what cost.
+
+    The asks of either outcome, cheapest first, form a price curve over the number of
+    shares bought.  Both curves are cut at all their steps; within a piece, one pair
+    has one cost.  Costs only rise, so the pieces under $1 are what can be bought.
+    Of each token only its newest book of the run counts.  ``outcomes`` is carried along.
+    """
+    key = ["question_id", "market_id", "retrieve_time"]
+    flagged = arbitrage.where(F.col("is_arbitrage") == 1).select(*key, "outcomes")
+    sides = F.array(*[F.struct(F.lower(F.try_element_at("outcomes", F.lit(i))).alias("outcome"), F.lit(i == 2).alias("yes"))
+                      for i in (1, 2)])
+    legs = flagged.select(*key, F.inline(sides))
+    tokens = listed_tokens(markets).select("question_id", "token_id", F.lower("outcome").alias("outcome"))
+    wanted = legs.join(tokens, ["question_id", "outcome"]).select(*key, "yes", "token_id").alias("w")
+
+    # Joined before any level is unnested; NULL markets are equal here.
+    stored = books.where(F.size("orderbook") > 0).select(
+        "token_id", "market_id", F.timestamp_seconds("retrieve_time").alias("retrieve_time"), "timestamp_unix",
+        (F.lower("side") == "ask").alias("is_ask"), "orderbook").alias("b")
+    found = wanted.join(stored, (F.col("w.token_id") == F.col("b.token_id"))
+                        & (F.col("w.retrieve_time") == F.col("b.retrieve_time"))
+                        & F.col("w.market_id").eqNullSafe(F.col("b.market_id")))
+    newest = found.groupBy(*[F.col(f"w.{c}") for c in (*key, "yes", "token_id")]).agg(
+        F.max_by(F.when(F.col("is_ask"), F.col("orderbook")), F.struct("timestamp_unix", "is_ask")).alias("asks"))
+    asks = (newest.select(*key, "yes", F.explode("asks").alias("price", "shares")).where("shares > 0")
+            .withColumn("price", F.col("price").cast("double")))
+
+    side = Window.partitionBy(*key, "yes").orderBy("price", "shares").rowsBetween(Window.unboundedPreceding, 0)
+    cuts = asks.groupBy(*key, "yes", "price").agg(F.sum("shares").alias("shares")).withColumn("upto", F.sum("shares").over(side))
+    along = Window.partitionBy(*key).orderBy("upto", "yes")
+    ahead = along.rowsBetween(0, Window.unboundedFollowing)
+    yes_price, no_price = (F.first(F.when(F.col("yes") == yes, F.col("price")), ignorenulls=True).over(ahead)
+                           for yes in (True, False))
+    pieces = cuts.select(*key, (F.col("upto") - F.coalesce(F.lag("upto").over(along), F.lit(0.0))).alias("shares"),
+                         (yes_price + no_price).alias("pair_cost")).where(F.col("pair_cost") < 1 - MIN_EDGE)
+    bought = pieces.groupBy(*key).agg(F.sum("shares").alias("pairs"), F.sum(F.col("shares") * F.col("pair_cost")).alias("cost"))
+
+    f, b = flagged.alias("f"), bought.alias("b")
+    same = (F.col("f.question_id") == F.col("b.question_id")) & (F.col("f.retrieve_time") == F.col("b.retrieve_time")) \
+        & F.col("f.market_id").eqNullSafe(F.col("b.market_id"))
+    pairs, cost = F.coalesce("b.pairs", F.lit(0.0)), F.coalesce("b.cost", F.lit(0.0))
+    return f.join(b, same, "left").select(*[F.col(f"f.{c}") for c in (*key, "outcomes")], pairs.alias("pairs"),
+                                          cost.alias("cost"), (pairs - cost).alias("profit"))
+
+
+def arbitrage_backtest(capacity: DataFrame, winners: DataFrame) -> DataFrame:
+    """What buying every arbitrage to its full depth and holding to resolution earns, per run.
+
+    ``winners`` has the ``question_id`` and ``winner`` (an outcome) of each resolved
+    question.  A pair pays $1 if either of its outcomes wins and nothing otherwise.
+    """
+    trades = capacity.where("pairs > 0").join(winners.withColumn("resolved", F.lit(True)), "question_id", "left")
+    resolved = F.col("resolved").isNotNull()
+    wins = F.coalesce(F.exists("outcomes", lambda o: F.lower(o) == F.lower("winner")), F.lit(False))
+    total = {
+        "cost": F.when(resolved, F.col("cost")),
+        "open_cost": F.when(~resolved, F.col("cost")),
+        "payout": F.when(resolved & wins, F.col("pairs")),
+    }
+    runs = trades.groupBy("retrieve_time").agg(
+        F.count(F.lit(1)).alias("trades"), F.count("resolved").alias("resolved"),
+        *[F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in total.items()])
+    # One row per run is left here.
+    so_far = Window.orderBy("retrieve_time").rowsBetween(Window.unboundedPreceding, 0)
+    profit = F.col("payout") - F.col("cost")
+    return runs.select("retrieve_time", "trades", "resolved", "cost", "open_cost", "payout", profit.alias("profit"),
+                       F.sum(profit).over(so_far).alias("total_profit"))

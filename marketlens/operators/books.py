@@ -28,21 +28,25 @@ def market_tokens(markets: DataFrame) -> DataFrame:
         "t.token_id", "t.outcome", "t.price", "t.winner")
 
 
+def first_places(tokens: str = "tokens") -> Column:
+    """The market's tokens that have an id, each at its first place only."""
+    return F.filter(
+        tokens,
+        lambda t, i: (t["token_id"].isNotNull() & (t["token_id"] != "")
+                      & ~F.exists(F.slice(tokens, 1, i),
+                                  lambda u: F.coalesce(u["token_id"] == t["token_id"],
+                                                       F.lit(False)))))
+
+
 def listed_tokens(markets: DataFrame) -> DataFrame:
     """Joinable tokens of each market with the market attributes the quote tables carry.
 
     A token_id listed twice in one market counts once (its first listing).
     """
-    first_listing = F.filter(
-        "tokens",
-        lambda t, i: (t["token_id"].isNotNull() & (t["token_id"] != "")
-                      & ~F.exists(F.slice("tokens", 1, i),
-                                  lambda u: F.coalesce(u["token_id"] == t["token_id"],
-                                                       F.lit(False)))))
     return markets.select(
         "question_id", "question", "tags",
         F.timestamp_seconds("end_date_iso").alias("market_end_date"),
-        F.inline(F.transform(first_listing, lambda t: F.struct(
+        F.inline(F.transform(first_places(), lambda t: F.struct(
             t["token_id"].alias("token_id"), t["outcome"].alias("outcome"),
             t["winner"].alias("winner")))))
 
@@ -130,17 +134,6 @@ def order_levels(markets: DataFrame, books: DataFrame) -> DataFrame:
     ).withColumn("price", F.col("price_key").cast("double")).select(*ORDER_LEVEL_COLUMNS)
 
 
-def price_tracker_from_levels(levels: DataFrame) -> DataFrame:
-    """The price tracker computed straight from order levels (slower; kept as a cross-check)."""
-    side = F.lower("side")
-    agg = levels.groupBy(*TRACKER_KEY).agg(
-        F.min(F.when(side == "ask", F.col("price"))).alias("ask_price"),
-        F.max(F.when(side == "bid", F.col("price"))).alias("bid_price"),
-        F.sum(F.when(side == "bid", F.col("shares"))).alias("bid_shares"),
-        F.sum(F.when(side == "ask", F.col("shares"))).alias("ask_shares"))
-    return price_tracker(agg)
-
-
 def book_time_series(books: DataFrame) -> DataFrame:
     """Best quotes and depth of every stored book, one row per (token_id, book time)."""
     keys = _price_keys(F.col("orderbook"))

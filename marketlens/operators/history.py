@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import blank_to_null
+from marketlens.functions.times import iso_to_timestamp
+from marketlens.operators.books import first_places
+from marketlens.operators.timeline import as_of
+
+ENTRY_ORDER = ["fetched_at", "page_id", "position"]
 TRACKED = ["question", "end_date_iso", "accepting_orders", "active", "closed", "archived", "winner"]
 
 
@@ -62,3 +68,36 @@ def catalogue_changes(pages: DataFrame, entries: DataFrame) -> DataFrame:
                     F.coalesce("listed", F.lit(0)).cast("bigint").alias("listed"),
                     F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
                     F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")))
+
+
+def resolutions(entries: DataFrame) -> DataFrame:
+    """``question_id, end, winner, tokens`` of questions whose last entry has exactly one winning token.
+
+    ``winner`` is that token's outcome, ``end`` the entry's end date.
+    """
+    last = (entries.where(blank_to_null(F.col("question_id")).isNotNull()).groupBy("question_id")
+            .agg(F.max_by(F.struct("end_date_iso", "tokens"), F.struct(*ENTRY_ORDER)).alias("last")))
+    won = F.filter("last.tokens", lambda t: F.coalesce(t["winner"], F.lit(False)))
+    return last.where(F.size(won) == 1).select(
+        "question_id", iso_to_timestamp(F.col("last.end_date_iso")).alias("end"), won[0]["outcome"].alias("winner"),
+        F.col("last.tokens").alias("tokens"))
+
+
+LISTED = ["question_id", "question", "tags", "end_date_iso", "accepting_orders", "closed"]
+
+
+def books_as_listed(series: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every book with the market attributes that the catalogue showed at that moment.
+
+    ``series`` has one row per token and book time.  A book's listing is the last
+    entry fetched by then that has its token; books before the first listing, and
+    those without a token id, give no row.
+    """
+    listings = entries.select(*ENTRY_ORDER, *LISTED, F.explode(first_places()).alias("token")).select(
+        F.col("token.token_id").alias("token_id"), *ENTRY_ORDER, *LISTED, F.col("token.outcome").alias("outcome"))
+    books = series.where(blank_to_null(F.col("token_id")).isNotNull() & F.col("book_time").isNotNull()) \
+        .select("token_id", "book_time", "best_bid", "best_ask", "mid")
+    found = as_of(books, listings, ["token_id"], "book_time", F.col("fetched_at"), "listing", ["page_id", "position"])
+    return found.where("listing IS NOT NULL").select(
+        "token_id", "book_time", F.col("listing.fetched_at").alias("listed_at"), "listing.question_id", "listing.question",
+        "listing.outcome", *[f"listing.{c}" for c in LISTED[2:]], "best_bid", "best_ask", "mid")

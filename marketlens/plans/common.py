@@ -37,6 +37,9 @@ def depth(spark: SparkSession, landing_dir: str) -> DataFrame:
 QUOTE_FIELDS = ("question_id", "question", "tags", "end_date_iso", "tokens", "accepting_orders",
                 "neg_risk", "neg_risk_market_id")
 
+# Catalogue fields that tell how a question ended.
+RESULT_FIELDS = ("question_id", "end_date_iso", "tokens")
+
 
 def entries(spark: SparkSession, landing_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     return market_entries(pages(spark, landing_dir), fields)

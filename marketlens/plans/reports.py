@@ -9,10 +9,14 @@ from marketlens import AS_OF_DEFAULT
 from marketlens.operators import approx as ap
 from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
+from marketlens.operators import classifier as cl
 from marketlens.operators import display as dp
+from marketlens.operators import history as hi
+from marketlens.operators import normalize as nz
 from marketlens.operators import reports as rp
 from marketlens.operators.snapshots import ranked
 from marketlens.plans import common as C
+from marketlens.session import ensure_checkpoint_dir
 
 
 def arbitrage_opportunities(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -24,6 +28,22 @@ def arbitrage_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arb.arbitrage_history(C.arbitrage(spark, landing_dir))
 
 
+def _capacity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    markets, books = C.catalogue(spark, landing_dir), C.books(spark, landing_dir)
+    return arb.arbitrage_capacity(C.arbitrage(spark, landing_dir), markets, books)
+
+
+def arbitrage_capacity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share pairs that each flagged arbitrage could buy from the resting orders, their cost and profit."""
+    return _capacity(spark, landing_dir).drop("outcomes")
+
+
+def arbitrage_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What buying every flagged arbitrage to its full depth would have earned, per run and in total."""
+    winners = hi.resolutions(C.entries(spark, landing_dir, C.RESULT_FIELDS)).select("question_id", "winner")
+    return arb.arbitrage_backtest(_capacity(spark, landing_dir), winners)
+
+
 def multi_outcome_arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arb.multi_outcome_arbitrage(C.catalogue(spark, landing_dir), C.best_asks(spark, landing_dir))
 
@@ -127,9 +147,6 @@ def winner_classifier(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_
     from: ``logistic``, or ``last_mid`` (the market's own price) when no resolved
     market with both winners and losers is there to learn from.
     """
-    from marketlens.operators import classifier as cl
-    from marketlens.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     quotes = C.quotes(spark, landing_dir)
     labels = cl.resolved_labels(C.entries(spark, landing_dir))
@@ -151,3 +168,31 @@ def winner_classifier(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_
         scored = cl.score_tokens(cl.fit_winner_model(training), current).withColumn("model", F.lit("logistic"))
     return scored.select("question_id", "question", "token_id", "outcome", "last_mid",
                          "win_probability", "model")
+
+
+HORIZONS = (1, 3, 7)            # days before a question's end
+TEST_FROM = 1_795_132_800       # 2026-11-20 00:00 UTC
+
+
+def winner_classifier_eval(spark: SparkSession, landing_dir: str, test_from: int = TEST_FROM) -> DataFrame:
+    """How well the token-win model foretells questions that ended after everything it has seen.
+
+    It learns from pages and books landed before ``test_from`` and is tried on
+    questions ending from then on, next to the plain last mid price.
+    """
+    ensure_checkpoint_dir(spark)
+    start = F.timestamp_seconds(F.lit(test_from))
+    entries, snapshots = C.entries(spark, landing_dir, C.RESULT_FIELDS), C.snapshots(spark, landing_dir)
+
+    def series(landed: DataFrame) -> DataFrame:
+        return bk.book_time_series(nz.load_books(nz.normalize_books(landed)))
+
+    training = cl.features_before_end(series(snapshots.where(F.col("retrieve_time") < test_from)),
+                                      hi.resolutions(entries.where(F.col("fetched_at") < start)), HORIZONS).checkpoint()
+    later = hi.resolutions(entries).where(F.col("end") >= start)
+    features = cl.features_before_end(series(snapshots), later, HORIZONS)
+    if training.select("label").distinct().limit(2).count() < 2:
+        scored = features.withColumn("win_probability", F.lit(None).cast("double"))
+    else:
+        scored = cl.score_tokens(cl.fit_winner_model(training), features)
+    return cl.evaluate(scored, HORIZONS)

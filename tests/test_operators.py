@@ -112,7 +112,10 @@ def test_price_tracker_equals_level_grain_computation(spark, sf001):
     from tests.compare import norm
     m, b = C.markets(spark, sf001), C.books(spark, sf001)
     fast = bk.price_tracker(bk.token_run_quotes(m, b))
-    slow = bk.price_tracker_from_levels(bk.order_levels(m, b))
+    side, price, shares = F.lower("side"), F.col("price"), F.col("shares")
+    slow = bk.price_tracker(bk.order_levels(m, b).groupBy(*bk.TRACKER_KEY).agg(
+        F.min(F.when(side == "ask", price)).alias("ask_price"), F.max(F.when(side == "bid", price)).alias("bid_price"),
+        F.sum(F.when(side == "bid", shares)).alias("bid_shares"), F.sum(F.when(side == "ask", shares)).alias("ask_shares")))
     assert sorted(map(norm, map(tuple, fast.collect())), key=repr) == \
         sorted(map(norm, map(tuple, slow.collect())), key=repr)
 
