@@ -100,7 +100,7 @@ def plan_cascade(docs: DataFrame, rules: list[Rule], text_col: str = "text", sam
     some = docs.select(text_col)
     if total > sample_rows:
         some = some.sample(sample_rows / total, seed=12)
-    some = measure(some.coalesce(1), text_col).where(~base_failed()).drop("row").persist()
+    some = measure(some.repartition(1), text_col).where(~base_failed()).drop("row").persist()
 
     def seconds(found: Column) -> tuple[float, int]:
         runs, rejected = [], 0
