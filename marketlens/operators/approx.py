@@ -43,3 +43,32 @@ def approx_busiest_tokens(snapshots: DataFrame, k: int = 10) -> DataFrame:
     counts = snapshots.groupBy("token_id").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(counts, k, [F.col("requests").desc(), F.col("token_id").asc()]).select(
         F.col("rank").cast("int").alias("rank"), "token_id", "requests")
+
+
+def daily_summaries(tracker: DataFrame) -> DataFrame:
+    """One row per UTC date of tracker rows, from which any period can be answered.
+
+    ``token_sketch`` (HyperLogLog) and ``spread_sketch`` (KLL quantiles, NULL without
+    spreads) merge across dates, so a token seen on several days counts once.  Their
+    standard errors are below 1% of the distinct tokens and 0.3% of the ranks.
+    """
+    spread = F.col("market_spread")
+    return tracker.groupBy(F.to_date("retrieve_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("books"), F.count(spread).alias("spreads"),
+        F.hll_sketch_agg("token_id", 14).alias("token_sketch"),
+        F.when(F.count(spread) > 0, F.kll_sketch_agg_double(spread, 1000)).alias("spread_sketch"))
+
+
+def rolling_activity(summaries: DataFrame, periods: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Tokens and spreads over the ``periods`` (days) up to each date, from daily summaries alone."""
+    days = F.explode(F.array(*[F.lit(p) for p in periods])).alias("days")
+    ends = F.explode(F.sequence(F.col("day"), F.date_add("day", F.col("days") - 1))).alias("last_day")
+    spread = summaries.select("*", days).select("*", ends)
+    merged = spread.join(summaries.select(F.col("day").alias("last_day")), "last_day", "left_semi") \
+        .groupBy("last_day", "days").agg(
+            F.sum("books").alias("books"), F.hll_sketch_estimate(F.hll_union_agg("token_sketch")).alias("tokens"),
+            F.sum("spreads").alias("spreads"),
+            F.when(F.sum("spreads") > 0, F.kll_merge_agg_double("spread_sketch")).alias("sketch"))
+    return merged.select("last_day", "days", "books", "tokens", "spreads", *[
+        F.when(F.col("spreads") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q))).alias(name)
+        for name, q in (("median_spread", 0.5), ("p90_spread", 0.9))])

@@ -171,27 +171,39 @@ def book_seconds() -> Column:
     return F.bround(F.coalesce(F.array_min(levels), book_ms) / F.lit(1000), 0).cast("bigint")
 
 
-def books_since(snapshots: DataFrame, tokens: DataFrame, runs: int) -> DataFrame:
-    """Landed books from the ``runs`` newest runs on in which some of ``tokens`` has orders.
-
-    The greatest retrieve time wins each book key, so older rows cannot change
-    these runs.  A narrow pass finds the time: per key, the newest run counts only
-    if none of its rows is without prices there, which can make the time too
-    early but never too late.  The filter reaches the scan.
+def books_since(snapshots: DataFrame, runs: int, tokens: DataFrame | None = None) -> DataFrame:
+    """Landed books from the ``runs`` newest runs on in which some of ``tokens`` has orders
+    (without ``tokens``: from which some book is stored).
+
+    The newest times are read from their own column.  Only the rows of these runs are
+    then looked at, because the greatest retrieve time wins each book key and older
+    rows cannot change it; if too few runs qualify, more are looked at.  The time can
+    turn out too early but never too late, and the filter on it reaches the scan.
     """
     def bare(side: str) -> Column:
         return ~F.coalesce(F.exists(side, lambda l: price_key(l["price"]).isNotNull()), F.lit(False))
 
-    sides = F.array(*[F.struct(F.lit(s).alias("side"), bare(s).alias("bare")) for s in ("bids", "asks")])
-    newest = (snapshots.where(F.col("status") == 200)
-              .select("token_id", book_seconds().alias("timestamp_unix"), "retrieve_time", F.inline(sides))
-              .where(F.col("timestamp_unix").isNotNull())
-              .groupBy("token_id", "timestamp_unix", "side").agg(F.max(F.struct("retrieve_time", "bare")).alias("last"))
-              .where(~F.col("last.bare")).join(tokens.select("token_id"), "token_id", "left_semi")
-              .select("last.retrieve_time").distinct().orderBy(F.col("retrieve_time").desc()).limit(runs))
-    since = newest.agg(F.when(F.count(F.lit(1)) == runs, F.min("retrieve_time")).alias("since")) \
-        .select(F.coalesce("since", F.lit(0).cast("bigint"))).scalar()
-    return snapshots.where(F.col("retrieve_time") >= since)
+    answered, latest = snapshots.where(F.col("status") == 200), F.col("retrieve_time").desc()
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), (F.lit(False) if tokens is None else bare(s)).alias("bare"))
+                      for s in ("bids", "asks")])
+    looked = runs + 1
+    while True:
+        times = [r[0] for r in answered.select("retrieve_time").distinct().orderBy(latest).limit(looked).collect()]
+        if not times:
+            return snapshots
+        keys = (answered.where(F.col("retrieve_time") >= times[-1])
+                .select("token_id", book_seconds().alias("timestamp_unix"), "retrieve_time", F.inline(sides))
+                .where(F.col("timestamp_unix").isNotNull())
+                .groupBy("token_id", "timestamp_unix", "side").agg(F.max(F.struct("retrieve_time", "bare")).alias("last"))
+                .where(~F.col("last.bare")))
+        if tokens is not None:
+            keys = keys.join(tokens.select("token_id"), "token_id", "left_semi")
+        found = [r[0] for r in keys.select("last.retrieve_time").distinct().orderBy(latest).limit(runs).collect()]
+        if len(found) == runs:
+            return snapshots.where(F.col("retrieve_time") >= found[-1])
+        if len(times) < looked:
+            return snapshots
+        looked *= 4
 
 
 def normalize_books(snapshots: DataFrame) -> DataFrame:

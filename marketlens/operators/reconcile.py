@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import blank_to_null
@@ -96,3 +96,24 @@ def book_coverage(states: DataFrame, pages: DataFrame) -> DataFrame:
         F.count_if(F.col("state") != "unexpected").alias("expected"),
         *[F.count_if(F.col("state") == s).alias(s) for s in ("received", "failed", "missing", "unexpected")])
     return dates.join(counts, "run_date", "full").na.fill(0)
+
+
+def requests(snapshots: DataFrame) -> DataFrame:
+    """``token_id, retrieve_time, answered``: each request once; ``answered`` is 1 if any response was a book."""
+    answered = F.coalesce(F.col("status") == 200, F.lit(False)).cast("int")
+    return snapshots.groupBy("token_id", "retrieve_time").agg(F.max(answered).alias("answered"))
+
+
+def book_outages(asked: DataFrame, due_every_s: int = 86_400) -> DataFrame:
+    """Gaps of more than ``due_every_s`` between two consecutive books of a token.
+
+    ``failed_runs`` counts the requests in between that brought no book.
+    """
+    token = Window.partitionBy("token_id").orderBy("retrieve_time")
+    in_vain = F.sum(1 - F.col("answered")).over(token.rowsBetween(Window.unboundedPreceding, 0))
+    books = asked.withColumn("in_vain", in_vain).where("answered = 1").select(
+        "*", F.lag("retrieve_time").over(token).alias("last"), F.lag("in_vain").over(token).alias("before"))
+    gap = F.col("retrieve_time") - F.col("last")
+    return books.where(gap > due_every_s).select(
+        "token_id", F.timestamp_seconds("last").alias("last_book"), F.timestamp_seconds("retrieve_time").alias("next_book"),
+        (gap / 3600).alias("hours"), (F.col("in_vain") - F.col("before")).alias("failed_runs"))

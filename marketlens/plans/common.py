@@ -86,7 +86,7 @@ def recent_books(spark: SparkSession, landing_dir: str, runs: int, paired: bool
     """
     listed = catalogue(spark, landing_dir)
     tokens = bk.listed_tokens(listed.where(F.size("tokens") <= 2) if paired else listed)
-    landed = nz.books_since(snapshots(spark, landing_dir), tokens, runs)
+    landed = nz.books_since(snapshots(spark, landing_dir), runs, tokens)
     return nz.load_books(nz.normalize_books(landed)).select(*BOOK_COLUMNS)
 
 

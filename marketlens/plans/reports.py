@@ -14,6 +14,7 @@ from marketlens.operators import display as dp
 from marketlens.operators import history as hi
 from marketlens.operators import normalize as nz
 from marketlens.operators import reports as rp
+from marketlens.operators import trading as tr
 from marketlens.operators.snapshots import ranked
 from marketlens.plans import common as C
 from marketlens.session import ensure_checkpoint_dir
@@ -44,6 +45,26 @@ def arbitrage_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arb.arbitrage_backtest(_capacity(spark, landing_dir), winners)
 
 
+def cross_market_arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Outcomes that cost under $1 together across markets that ask the same question."""
+    return tr.cross_market_arbitrage(C.catalogue(spark, landing_dir), C.best_asks(spark, landing_dir))
+
+
+def liquidity_rewards(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
+    """Open markets that pay for resting orders and the shares that compete for each reward."""
+    newest = nz.load_books(nz.normalize_books(nz.books_since(C.snapshots(spark, landing_dir), runs=1)))
+    return tr.liquidity_rewards(C.markets(spark, landing_dir, (*C.QUOTE_FIELDS, "rewards")), newest, as_of)
+
+
+def rolling_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Active tokens and typical spreads over the week and month up to each day.
+
+    The daily summaries go to the table ``daily_activity``, which answers any other period too.
+    """
+    summaries = C.warehouse(spark, landing_dir).replace("daily_activity", ap.daily_summaries(C.price_tracker(spark, landing_dir)))
+    return ap.rolling_activity(summaries)
+
+
 def multi_outcome_arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arb.multi_outcome_arbitrage(C.catalogue(spark, landing_dir), C.best_asks(spark, landing_dir))
 

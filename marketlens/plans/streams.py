@@ -65,6 +65,15 @@ def stream_arbitrage_alerts(spark: SparkSession, landing_dir: str,
         .select(*st.ALERT_COLUMNS)
 
 
+def stream_book_outages(spark: SparkSession, landing_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every stretch of more than a day without a token's book; late books correct what was reported."""
+    store, ckpt = _stream_store(spark, landing_dir, "book_outages")
+    st.run_stream(spark, st.landing_source(landing_dir, "book_snapshots"), "book_snapshots", ckpt,
+                  st.outages_handler(store), max_files_per_trigger)
+    return store.read("book_outages").select(*st.OUTAGE_COLUMNS)
+
+
 def spot_mid_hourly_stream(spark: SparkSession, landing_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     store, ckpt = _stream_store(spark, landing_dir, "spot_hourly")

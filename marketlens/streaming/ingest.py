@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import arbitrage as arb
 from marketlens.operators import books as bk
 from marketlens.operators import normalize as nz
+from marketlens.operators import reconcile as rc
 from marketlens.operators import sentiment as se
 from marketlens.plans.ingest import dated_books, dated_spot, store_books, store_markets, store_spot
 from marketlens.schemas import BOOK_COLUMNS, BOOK_KEY, LANDING, SPOT_COLUMNS, SPOT_KEY
@@ -165,6 +166,31 @@ def arbitrage_alerts(quotes: DataFrame) -> DataFrame:
             .select("question_id", "market_id", "retrieve_time", arb.profit_pct().alias("profit_pct")))
 
 
+OUTAGE_COLUMNS = ["token_id", "last_book", "next_book", "hours", "failed_runs"]
+BUCKETS = 64  # folders over which tokens are dealt
+
+
+def outages_handler(store: TableStore) -> Handler:
+    """Keeps ``book_requests`` and the ``book_outages`` between them current, committed together.
+
+    A late book can remove, shorten or split an outage, so those of all tokens in
+    the touched buckets are derived again, from two narrow columns per request.
+    """
+    bucket = F.pmod(F.xxhash64("token_id"), F.lit(BUCKETS)).cast("int")
+    key, answered = ["token_id", "retrieve_time"], F.col("answered")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        asked = rc.requests(batch).withColumn("bucket", bucket)
+        news = newer_rows(store.read_or_none("book_requests"), asked, key, answered).persist(StorageLevel.DISK_ONLY)
+        merged = store.merge("book_requests", news, key, answered, "bucket")
+        if merged:
+            outages = rc.book_outages(store.read_staged("book_requests", merged)).withColumn("bucket", bucket)
+            staged = store.stage("book_outages", outages, "bucket", None if merged.whole else merged.replaced)
+            store.commit({"book_requests": merged, "book_outages": staged}, batch_id)
+        news.unpersist()
+    return handle
+
+
 BAR_COLUMNS = ["currency_pair", "hour_start", "open", "high", "low", "close", "snapshots"]
 
 

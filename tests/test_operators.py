@@ -221,7 +221,7 @@ def test_newest_runs_keep_their_books(spark):
                              book("t1", 300, asks=[("0.6", "1")], book_ms=200_000), book("t1", 400, asks=[("x", "1")]),
                              book("other", 500, asks=[("0.4", "1")])])
     tokens = spark.createDataFrame([("t1",)], "token_id string")
-    since = lambda runs: sorted(r.retrieve_time for r in nz.books_since(books, tokens, runs).collect())
+    since = lambda runs: sorted(r.retrieve_time for r in nz.books_since(books, runs, tokens).collect())
     assert since(1) == [300, 400, 500]
     assert since(2) == since(3) == [100, 200, 300, 400, 500]
 

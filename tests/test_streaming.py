@@ -119,3 +119,19 @@ def test_derived_streams_follow_the_catalogue(spark, scratch):
     # A token leaves its question.
     land(scratch, "market_pages", pages_df(spark, [(3, run + 2 * day, [market("q2", "New?", tokens=(("u1", "Yes"),))])]), "c")
     check()
+
+
+def test_late_books_correct_outages(spark, scratch):
+    """A late book splits one outage and ends another; a failed request in between is counted once."""
+    day, folder = 86_400, os.path.join(scratch, "landing")
+
+    def land(number, books):
+        books_df(spark, books).coalesce(1).write.mode("append").parquet(f"{folder}/book_snapshots.parquet")
+        return [tuple(r)[3:] for r in streams.stream_book_outages(spark, folder).orderBy("token_id", "last_book").collect()]
+
+    run = 1_793_491_500
+    assert land(1, [book("a", run), book("a", run + 5 * day), book("b", run), book("b", run + 2 * day), book("c", run),
+                    book("a", run + 3 * day, status=500), book("a", run + 3 * day, status=404)]) == [(120.0, 1), (48.0, 0)]
+    late = [book("a", run + 2 * day), book("b", run + day), book("a", run)]
+    assert land(2, late) == [(48.0, 0), (72.0, 1)]
+    assert land(3, late) == [(48.0, 0), (72.0, 1)]
