@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ BLOCK = 4096
 SEGMENT = 1 << 18  # ids after which a segment ends with its document
 HEADER = struct.Struct("<IBHH")
 END_ID = 1
+SLICE = 1 << 23  # bytes of text that are encoded together, or one longer text
 
 
 def pack_block(ids: np.ndarray, share: float = 0.98) -> bytes:
@@ -102,9 +104,16 @@ class WordEncoder:
                 return self.words[word[:-1]] + self.words[word[-1]]
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        found = map(self.words.__getitem__, text.replace("\n", " ").split(" "))
-        return np.frombuffer(b"".join(found), np.uint32)
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text.  Each distinct word is looked up once, however often it occurs."""
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        ids = [self.words[word] for word in words.dictionary.to_pylist()]
+        sizes = np.array([len(i) for i in ids], np.int64) // 4
+        known = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes))), pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        found = known.take(words.indices).flatten().to_numpy()
+        upto = np.append(0, np.cumsum(sizes[words.indices.to_numpy()]))[lists.offsets.to_numpy()]
+        return np.split(found, upto[1:-1])
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -131,6 +140,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a few MB
     kind = pa.string() if docs.schema[id_col].dataType.simpleString() == "string" else pa.int64()
 
+    def encoded(own: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            sizes, at = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), 0
+            while at < batch.num_rows:
+                n = max(1, int(np.searchsorted(np.cumsum(sizes[at:]), SLICE)))
+                yield from zip(batch["id"].slice(at, n).to_pylist(), own.encode(batch["text"].slice(at, n)), strict=True)
+                at += n
+
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part = word_encoder(shared.value), TaskContext.get().partitionId()
         start, doc_ids, arrays, held = 0, [], [], 0
@@ -144,15 +161,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
                  pa.array([blocks], pa.binary())],
                 names=["part", "start", "doc_ids", "doc_tokens", "block_starts", "blocks"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(own.encode(text or ""), np.uint32(end_id))
-                doc_ids.append(doc_id)
-                arrays.append(ids)
-                held += len(ids)
-                if held >= SEGMENT:
-                    yield close()
-                    start, doc_ids, arrays, held = start + held, [], [], 0
+        for doc_id, found in encoded(own, batches):
+            ids = np.append(found, np.uint32(end_id))
+            doc_ids.append(doc_id)
+            arrays.append(ids)
+            held += len(ids)
+            if held >= SEGMENT:
+                yield close()
+                start, doc_ids, arrays, held = start + held, [], [], 0
         if arrays:
             yield close()
 
