@@ -63,7 +63,7 @@ def _segments(levels: Column, index: Column) -> Column:
     return F.transform(F.slice(levels, 1, F.size(levels) - 1), flanks)
 
 
-def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
+def placed(nodes: DataFrame, order: list[str]) -> DataFrame:
     """Adds each node's ``place`` in its tree, from 0, and the tree's number of nodes ``n``.
 
     Partitions hold ranges of the sorted nodes, so a tree of any size is dealt over many tasks.
@@ -120,10 +120,10 @@ def manifest(docs: DataFrame, columns: list[str], group_col: str = "lang", id_co
     # Texts are read and hashed once; from here on only digests move.
     leaves = docs.select(F.struct(F.col(group_col).alias("of")).alias("tree"), row.alias("row"),
                          leaf_hash(*[F.col(c) for c in columns]).alias("hash")).checkpoint()
-    groups = _climb(_placed(leaves, ["row.id", "hash"]))
+    groups = _climb(placed(leaves, ["row.id", "hash"]))
     tops = groups.groupBy("tree").agg(F.first("top").alias("hash")) \
         .select(F.struct(F.lit(None).cast("int").alias("of")).alias("tree"), F.col("tree").alias("row"), "hash")
-    whole = _climb(_placed(tops, ["row"])).select(F.col("row").alias("tree"), F.col("path").alias("over"),
+    whole = _climb(placed(tops, ["row"])).select(F.col("row").alias("tree"), F.col("path").alias("over"),
                                                   F.col("top").alias("root"))
     return groups.join(whole, "tree").select(
         F.col("row.id").alias(id_col), *[F.col(f"row.x_{name}").alias(name) for name in extra or {}],

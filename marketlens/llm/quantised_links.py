@@ -14,17 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.merkle_manifest import placed
 from marketlens.session import ensure_checkpoint_dir
 
 TILE = 4096
 STRIP = 512
 SLACK = 1e-5  # far above the rounding of single-precision scaling
-TILE_SCHEMA = "part int, number int, dim int, ids binary, copies binary, vectors binary"
+TILE_SCHEMA = "number long, dim int, ids binary, copies binary, vectors binary"
 
 
 def usable(vector: Column) -> Column:
@@ -80,30 +80,41 @@ def compare_tiles(a: tuple, b: tuple | None, threshold: float) -> tuple[np.ndarr
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packs sorted vectors into tiles of at most 4,096 vectors of one dimension."""
-    part, number, held = TaskContext.get().partitionId(), 0, []
+    """Packs the vectors of each tile, which come one tile after the other, into one row."""
+    held: list[tuple] = []
 
     def close() -> pa.RecordBatch:
-        vectors = np.stack([v for _, _, v in held])
-        row = (part, number, vectors.shape[1], np.array([i for i, _, _ in held], np.int64).tobytes(),
-               np.array([n for _, n, _ in held], np.int64).tobytes(), vectors.tobytes())
-        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        vectors = np.stack([v for *_, v in held])
+        row = (held[0][0], vectors.shape[1], np.array([i for _, i, _, _ in held], np.int64).tobytes(),
+               np.array([n for _, _, n, _ in held], np.int64).tobytes(), vectors.tobytes())
+        kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)],
-                                          names=["part", "number", "dim", "ids", "copies", "vectors"])
+                                          names=["number", "dim", "ids", "copies", "vectors"])
 
     for batch in batches:
         lists = batch["vector"]
         flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy())
         vectors = np.split(flat, ends[:-1])
-        for row in zip(batch["node"].to_pylist(), batch["copies"].to_pylist(), vectors, strict=True):
-            if held and (len(held) == TILE or len(held[0][2]) != len(row[2])):
+        for row in zip(batch["number"].to_pylist(), batch["node"].to_pylist(), batch["copies"].to_pylist(), vectors, strict=True):
+            if held and (held[0][0] != row[0] or len(held[0][3]) != len(row[3])):
                 yield close()
-                number, held = number + 1, []
+                held = []
             held.append(row)
     if held:
         yield close()
 
 
+def pack_tiles(nodes: DataFrame) -> DataFrame:
+    """Tiles of at most 4,096 vectors of one dimension, in id order, from ``node, copies, vector``.
+
+    Vectors are numbered across partitions, so the number of tiles depends on them alone.
+    """
+    numbers = placed(nodes.select(F.struct(F.size("vector").alias("dim")).alias("tree"), "node", "copies", "vector"), ["node"])
+    order = ["tree", "number", "node"]
+    return (numbers.withColumn("number", F.floor(F.col("place") / TILE)).select(*order, "copies", "vector")
+            .repartition("tree", "number").sortWithinPartitions(*order).drop("tree").mapInArrow(_tiles, TILE_SCHEMA))
+
+
 def _unpack(ids: bytes, copies: bytes, vectors: bytes, dim: int, kind: str) -> tuple:
     unit = np.frombuffer(vectors, kind).reshape(-1, dim).astype(np.float64)
     unit /= np.abs(unit).max(axis=1, keepdims=True)  # lengths of huge and tiny vectors stay in range
@@ -136,14 +147,12 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     kind = "f4" if "float" in vectors.schema[vector_col].dataType.simpleString() else "f8"
     element = "float" if kind == "f4" else "double"
 
-    order = [F.size("vector"), F.col("node")]
-    tiles = (nodes.select("node", "copies", F.col("vector").cast(f"array<{element}>"))
-             .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_tiles, TILE_SCHEMA).checkpoint())
+    tiles = pack_tiles(nodes.select("node", "copies", F.col("vector").cast(f"array<{element}>"))).checkpoint()
     # One row per tile: the number of vectors over 4,096.
-    numbered = tiles.select("part", "number", "dim", F.row_number().over(Window.orderBy("part", "number")).alias("tile"))
+    numbered = tiles.select("number", "dim", F.row_number().over(Window.orderBy("dim", "number")).alias("tile"))
     n_tiles = numbered.count()
     partners = numbered.select("dim", F.col("tile").alias("i"), F.explode(F.sequence("tile", F.lit(max(n_tiles, 1)))).alias("j"))
-    indexed = tiles.join(numbered.drop("dim"), ["part", "number"]).drop("part", "number").checkpoint()
+    indexed = tiles.join(numbered, ["dim", "number"]).drop("number").checkpoint()
     left = indexed.select("dim", F.col("tile").alias("i"), *[F.col(c).alias(f"{c}_a") for c in ("ids", "copies", "vectors")])
     right = indexed.select("dim", F.col("tile").alias("j"), *[F.col(c).alias(f"{c}_b") for c in ("ids", "copies", "vectors")])
     pairs = partners.repartition(max(1, n_tiles * (n_tiles + 1) // 4), "i", "j") \

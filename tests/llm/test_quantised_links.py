@@ -51,3 +51,13 @@ def test_empty_and_repeated_rows(spark):
     rows = [(1, [1.0, 0.0], 1, 1), (1, [1.0, 0.0], 1, 1), (None, [1.0, 0.0], 1, 1)]
     got = ql.similar_vectors(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in got) == [(0, 0, 0), (1, 1, 1), (1, 1, 1)]
+
+
+def test_tiles_do_not_depend_on_partitions(spark, monkeypatch):
+    """Vectors of two dimensions fill the same tiles whether they lie in 1 or in 40 partitions."""
+    monkeypatch.setattr(ql, "TILE", 100)
+    rows = spark.createDataFrame([(i, [float(i), 1.0] + [2.0] * (i % 2)) for i in range(300)], "vec_id long, embedding array<double>")
+    for partitions in (1, 40):
+        tiles = ql.pack_tiles(rows.repartition(partitions).selectExpr("vec_id node", "1L copies", "embedding vector"))
+        assert sorted((t.dim, t.number, len(t.ids) // 8) for t in tiles.collect()) == [
+            (2, 0, 100), (2, 1, 50), (3, 0, 100), (3, 1, 50)]
