@@ -15,9 +15,10 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
+SLICE = 1 << 22  # bytes of text whose ids are held at a time, or one longer text
 
 
 class RankQueue:
@@ -79,8 +81,9 @@ class BytePairEncoder:
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values(), default=0) + 1)
         # A lone surrogate has no UTF-8 form and becomes the replacement character.
-        self.pieces = PieceCache(lambda piece: self.encode_piece(
-            piece.encode("utf-8", "surrogatepass").decode("utf-8", "replace").encode()), capacity=500_000)
+        # Ids are kept as 32-bit integers, which take a third of the room of a tuple.
+        self.pieces = PieceCache(lambda piece: np.array(self.encode_piece(
+            piece.encode("utf-8", "surrogatepass").decode("utf-8", "replace").encode()), np.int32).tobytes(), capacity=250_000)
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         ranks, queue = self.ranks, self.queue
@@ -119,11 +122,11 @@ class BytePairEncoder:
                         queue.push(rank, h)
         return tuple(ranks[t] for t in tokens if t is not None)
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray | list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist() if isinstance(ids, np.ndarray) else ids))
 
 
 def read_ranks(path: str) -> bytes:
@@ -149,9 +152,17 @@ def map_texts(docs: DataFrame, rank_file: str, row: Callable, columns: dict[str,
     """The ``keep`` columns with ``row(encoder, text)`` added for every text."""
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # about 1 MB for 50,000 tokens
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, at = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False), 0
+            while at < batch.num_rows:
+                n = max(1, int(np.searchsorted(np.cumsum(sizes[at:]), SLICE)))
+                yield batch.slice(at, n)
+                at += n
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value, pattern)
-        for batch in batches:
+        for batch in parts(batches):
             made = [row(own, text or "") for text in batch.column(batch.num_columns - 1).to_pylist()]
             arrays = [pa.array(column, kind) for column, kind in
                       zip(zip(*made, strict=True) if made else [[]] * len(columns), columns.values(), strict=True)]
@@ -172,7 +183,7 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str
 def encode_checked(docs: DataFrame, rank_file: str, text_col: str = "text",
                    pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The input rows with ``token_ids`` and ``decoded_sha256``, the digest of the bytes they decode to."""
-    def row(own: BytePairEncoder, text: str) -> tuple[list[int], str]:
+    def row(own: BytePairEncoder, text: str) -> tuple[np.ndarray, str]:
         ids = own.encode(text)
         return ids, hashlib.sha256(own.decode(ids)).hexdigest()
 
@@ -206,7 +217,7 @@ def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col
     """
     def digests(own: BytePairEncoder, text: str) -> tuple[int, str, str]:
         ids = own.encode(text)
-        return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+        return (len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
                 hashlib.sha256(own.decode(ids)).hexdigest())
 
     return map_texts(docs, rank_file, digests,

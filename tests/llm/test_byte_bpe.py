@@ -21,7 +21,7 @@ def test_encoder_equals_library_on_odd_and_random_texts():
     texts = TEXTS + ["".join(rng.choice("aabcé e'\n0ts") for _ in range(rng.randrange(200))) for _ in range(300)]
     for text in texts:
         ids = own.encode(text)
-        assert ids == other.encode_ordinary(text)
+        assert ids.tolist() == other.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
 
 
