@@ -20,8 +20,9 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 ROLE_TAGS = frozenset("article aside dialog footer form header main nav section".split())
 SHIELDS = frozenset("table ul ol dl menu body".split())
 
+# Quotes hold an attribute's value only right after the equals sign.
 MARKUP = re.compile(
-    r"""<(?:!--.*?(?:--!?>|\Z)|(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?>[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)"""
+    r"""<(?:!--.*?(?:--!?>|\Z)|(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)"""
     r"""|[!?/][^>]*(?:>|\Z))""", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

@@ -11,6 +11,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,6 +55,49 @@ def decode_page(headers: dict[str, str], body: bytes) -> str:
         return body.decode("utf-8", "replace")
 
 
+def unchunk(body: bytes) -> bytes:
+    """The body of a chunked message; what follows a broken chunk size is left out."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            break
+        parts.append(body[end + 2:end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts)
+
+
+def inflate(body: bytes) -> bytes:
+    """Gzip or deflate data, as much of it as is whole."""
+    for bits in (47, -15):  # either header, or none
+        stream = zlib.decompressobj(bits)
+        out = []
+        try:
+            for at in range(0, len(body), 1 << 16):
+                out.append(stream.decompress(body[at:at + (1 << 16)]))
+            return b"".join(out)
+        except zlib.error:
+            if out and any(out):
+                return b"".join(out)
+    return b""
+
+
+def readable_body(headers: dict[str, str], body: bytes) -> bytes | None:
+    """The body without its transfer and content codings; None if it is no text or its coding is unknown."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = unchunk(body)
+    for coding in reversed(headers.get("content-encoding", "").lower().replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            body = inflate(body)
+        elif coding not in ("", "identity"):
+            return None
+    kind = headers.get("content-type", "text/html").split(";")[0].strip().lower()
+    return body if kind.startswith("text/") or kind.endswith(("html", "xml", "json")) else None
+
+
 def build(kind: str, source: dict[str, str], content_type: str, block: bytes) -> tuple:
     """One record that refers to its source; the same source always gives the same id."""
     source_id = source.get("warc-record-id", "")
@@ -68,7 +112,7 @@ def build(kind: str, source: dict[str, str], content_type: str, block: bytes) ->
 
 
 def derive(data: bytes | None) -> list[tuple]:
-    """The metadata and the conversion record of a response record; other records give none."""
+    """The metadata and, for text, the conversion record of a response record; other records give none."""
     if not data:
         return []
     version, fields, block = split_headers(data)
@@ -79,20 +123,29 @@ def derive(data: bytes | None) -> list[tuple]:
         block = block[:int(source["content-length"])]
     status, http_fields, body = split_headers(block)
     source.setdefault("warc-payload-digest", digest(body))
-    html = decode_page({name.lower(): value for name, value in http_fields}, body)
+    headers = {name.lower(): value for name, value in http_fields}
+    readable = readable_body(headers, body)
+    page = "" if readable is None else decode_page(headers, readable)
+    is_html = "html" in headers.get("content-type", "text/html").lower()
+    html = page if is_html else ""
     lines = [("title", title(html)), ("source-payload-digest", source["warc-payload-digest"]),
              ("source-block-digest", source.get("warc-block-digest") or digest(block)), ("http-status", status),
              *((f"http-header-{name.lower()}", value) for name, value in http_fields),
              *(("outlink", " ".join(target.split())) for target in outlinks(html))]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in lines if value).encode("utf-8", "replace")
-    text = "\n".join(b.text for b in blocks(html)).encode("utf-8", "replace")
-    return [build("metadata", source, "application/warc-fields", metadata),
-            build("conversion", source, "text/plain; charset=utf-8", text)]
+    records = [build("metadata", source, "application/warc-fields", metadata)]
+    if readable is not None:
+        text = "\n".join(b.text for b in blocks(html)) if is_html else page
+        records.append(build("conversion", source, "text/plain; charset=utf-8", text.encode("utf-8", "replace")))
+    return records
 
 
 def derivative_records(responses: DataFrame, record_col: str = "record", keep: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per response record: its metadata and its conversion record.
 
+    Chunked, gzip and deflate bodies are decoded first.  Images and other bodies that
+    are no text, and those in an unknown coding, give the metadata record only.
+
     ``record_col`` holds whole uncompressed WARC records.  Each row has the new
     record's bytes with its ids, address, date and digests as columns, after the
     ``keep`` columns of the source.  Order is free: records point to their source.

@@ -65,3 +65,8 @@ def test_rows(spark, model):
     assert got.columns == ["page_id", "url", "text"]
     assert sorted((r.page_id, len(r.text)) for r in got.collect()) == sorted((i, len(model.extract(h))) for i, _, h, _ in rows)
     assert mt.extract_main_text(pages.limit(0), mt.train(pages.limit(0))).count() == 0
+
+
+def test_quotes_hold_values_only_after_an_equals_sign():
+    page = """<p title=don't>one</p><p title=can't>two</p><a title = "x > y" rel='>'>three</a><p "odd'>four</p><p a="open>five</p>"""
+    assert [b.text for b in blocks(page)] == ["one", "two", "three", "four", "five"]

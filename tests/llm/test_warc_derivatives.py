@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import zlib
 
 from marketlens.llm.warc_derivatives import derivative_records, derive, split_headers
 
@@ -48,3 +50,24 @@ def test_rows_and_odd_records(spark):
     assert {r.source_digest for r in got if r.page_id == 5} == {sha1(b"x")}
     assert len({r.record_id for r in got if r.page_id == 5}) == 2
     assert derivative_records(records.limit(0)).count() == 0
+
+
+def coded(body, headers):
+    http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+    return f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nContent-Length: {len(http)}\r\n\r\n".encode() + http
+
+
+def test_coded_bodies_and_images():
+    """Chunked, compressed and cut-off bodies give their text; an image gives metadata only."""
+    page = "<p>Grüße</p>".encode()
+    chunks = b"3;x=1\r\n" + page[:3] + b"\r\n%x\r\n" % len(page[3:]) + page[3:] + b"\r\n0\r\n\r\n"
+    html = "Content-Type: text/html; charset=utf-8"
+    raw = zlib.compress(page)[2:-4]
+    for body, headers in ((chunks, f"{html}\r\nTransfer-Encoding: chunked"), (gzip.compress(page), f"{html}\r\nContent-Encoding: gzip"),
+                          (zlib.compress(page), f"{html}\r\nContent-Encoding: deflate"), (raw, f"{html}\r\nContent-Encoding: deflate"),
+                          (gzip.compress(page)[:-6], f"{html}\r\nContent-Encoding: gzip"), (page, html)):
+        conversion = derive(coded(body, headers))[1]
+        assert conversion[-1].endswith("\r\n\r\nGrüße\r\n\r\n".encode()), headers
+    assert derive(coded(b"a <b> c", "Content-Type: text/plain"))[1][-1].endswith(b"a <b> c\r\n\r\n")
+    for headers in ("Content-Type: image/png", f"{html}\r\nContent-Encoding: br"):
+        assert [r[0] for r in derive(coded(b"\x89PNG\x00", headers))] == ["metadata"]
