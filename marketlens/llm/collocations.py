@@ -17,6 +17,7 @@ so the counts are exact.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import ensure_checkpoint_dir, shared_dir
 
 LONGEST = 5                 # words of the longest phrase
 OVERLAP = LONGEST - 1       # words that neighbouring chunks share, and words of a trigger window
@@ -48,9 +49,9 @@ BYTE_WEIGHT = np.random.default_rng(11).integers(1, 1 << 32, 256, np.uint32)
 BYTE_WEIGHT[ord(" ")] = 0
 
 
-def parse(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of some texts: their words joined by spaces, the text each comes from, whether it
-    ends its piece, and how many words start in it before the overlap."""
+def parse(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Chunks of some texts: their words joined by spaces, the text each comes from, and how
+    many words start in it before the overlap (all of them in the last chunk of a piece)."""
     folded = [text.translate(FOLD) for text in texts]
     data = b"\n".join(folded)
     raw = np.frombuffer(data, np.uint8)
@@ -59,7 +60,7 @@ def parse(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.n
     starts, ends = edges[::2], edges[1::2]
     n = len(starts)
     if not n:
-        return [], np.empty(0, np.int64), np.empty(0, bool), np.empty(0, np.int64)
+        return [], np.empty(0, np.int64), np.empty(0, np.int64)
     piece = np.searchsorted(np.flatnonzero(raw == 10), starts)
     first = np.diff(piece, prepend=-1) != 0
 
@@ -78,7 +79,7 @@ def parse(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.n
     chunks = [data[a:b] for a, b in zip(starts[begin].tolist(), ends[last_word].tolist(), strict=True)]
     if b"  " in data:
         chunks = [b" ".join(chunk.split()) if b"  " in chunk else chunk for chunk in chunks]
-    return chunks, source, final, after - begin
+    return chunks, source, after - begin
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +88,19 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         while at < len(texts):
             upto = max(at + 1, at + int(np.searchsorted(np.cumsum(sizes[at:]), SLICE)))
-            found, source, final, words = parse([text or b"" for text in texts[at:upto].to_pylist()])
+            found, source, words = parse([text or b"" for text in texts[at:upto].to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"].take(pa.array(source + at)), pa.array(found, pa.string()), pa.array(final),
-                 pa.array(words.astype(np.int64))], names=["lang", "chunk", "final", "words"])
+                [batch["lang"].take(pa.array(source + at)), pa.array(found, pa.string()),
+                 pa.array(words.astype(np.int64))], names=["lang", "chunk", "words"])
             at = upto
 
 
 def chunk_dictionary(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang, chunk, final, words, n``: each distinct chunk of a language and how often it occurs."""
+    """``lang, chunk, words, n``: each distinct chunk of a language and how often it occurs."""
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"),
                         F.col(text_col).cast("binary").alias("text"))
-    return (texts.mapInArrow(_chunks, "lang string, chunk string, final boolean, words long")
-            .groupBy("lang", "chunk", "final", "words").agg(F.count(F.lit(1)).alias("n")))
+    return (texts.mapInArrow(_chunks, "lang string, chunk string, words long")
+            .groupBy("lang", "chunk", "words").agg(F.count(F.lit(1)).alias("n")))
 
 
 def text_hashes(texts: pa.Array) -> np.ndarray:
@@ -236,8 +237,12 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     * A NULL language counts as ``und``, a NULL text as empty; an empty table gives no rows.
     * Repeated rows count as often as they occur; other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    chunks = chunk_dictionary(docs, text_col, lang_col).checkpoint()
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Read three times; as a file the chunks take about a third of a checkpoint's room.
+    folder = f"{shared_dir(spark)}/chunks-{uuid.uuid4().hex}"
+    chunk_dictionary(docs, text_col, lang_col).write.option("compression", "zstd").parquet(folder)
+    chunks = spark.read.schema("lang string, chunk string, words long, n long").parquet(folder)
     totals = chunks.groupBy("lang").agg(F.sum(F.col("words") * F.col("n")).alias("n"))
     phrases = frequent_phrases(chunks, least)
     found = _scored(phrases, totals).join(_covered(phrases), ["lang", "phrase", "a"], "left_anti")

@@ -57,7 +57,7 @@ def test_no_rows_give_none(make_docs):
 
 @pytest.mark.parametrize("text", [b"", b" . ", b"a b c. d e f g h i", b"Word " * 500, b"a  b\tc d  e f"])
 def test_chunks_hold_every_phrase_once(text):
-    chunks, source, _, own = co.parse([b"x", text])
+    chunks, source, own = co.parse([b"x", text])
     pairs = Counter()
     for chunk, n, at in zip(chunks, own, source, strict=True):
         words = chunk.split(b" ")
