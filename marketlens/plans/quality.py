@@ -13,6 +13,8 @@ from marketlens.operators import history as hi
 from marketlens.operators import reconcile as rc
 from marketlens.plans import common as C
 from marketlens.plans import ingest
+from marketlens.schemas import LANDING
+from marketlens.sources.landing import read_as_landed
 
 
 def landing_lag(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -21,11 +23,8 @@ def landing_lag(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def duplicate_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return au.duplicate_landings({
-        "market_pages": C.pages(spark, landing_dir),
-        "book_snapshots": C.snapshots(spark, landing_dir),
-        "spot_depth": C.depth(spark, landing_dir),
-    })
+    """Exact repeats among the landed rows, compared over all columns that the files carry."""
+    return au.duplicate_landings({name: read_as_landed(spark, landing_dir, name) for name in LANDING})
 
 
 def market_history(spark: SparkSession, landing_dir: str) -> DataFrame:

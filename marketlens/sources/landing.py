@@ -23,10 +23,14 @@ def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDING[name]).parquet(landing_path(landing_dir, name))
 
 
+def read_as_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """One landing table with every column that any of its files carries, declared or not."""
+    return spark.read.option("mergeSchema", True).parquet(landing_path(landing_dir, name))
+
+
 def read_landed_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Catalogue entries with every field that any landed page carries, declared or not."""
-    pages = spark.read.option("mergeSchema", True).parquet(landing_path(landing_dir, "market_pages"))
-    return pages.select(F.explode("data").alias("entry")).select("entry.*")
+    return read_as_landed(spark, landing_dir, "market_pages").select(F.explode("data").alias("entry")).select("entry.*")
 
 
 def market_entries(pages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:

@@ -21,10 +21,9 @@ def spark():
     from marketlens.session import build_session
 
     session = build_session("marketlens-tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "4"})
+                            conf={"spark.sql.shuffle.partitions": "4",
+                                  "spark.checkpoint.dir": tempfile.mkdtemp(prefix="marketlens-test-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-test-"))
     yield session
 
 

@@ -56,7 +56,7 @@ def test_spot_as_of_matches_brute_force(spark, sf001):
 
 def test_csv_stage_round_trip(spark, scratch):
     # Made-up texts with the characters a CSV stage must preserve.
-    texts = ["plain", "comma, inside", 'quote " inside', "new\nline", "  padded  ", "São Lírio",
+    texts = ["plain", "comma, inside", 'quote " inside', "new\nline", "  padded  ", "São Lírio", "\\N", "\\\\N", "\\N\n",
              "", None, "12345678901234567890123456789012345678901234567890123456789012345678901234567"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id bigint, text string")
     csv_stage.write_csv_stage(df, f"{scratch}/stage")
