@@ -116,59 +116,97 @@ def buckets(langs: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * MIX >> np.uint64(64 - BITS)
 
 
-def _frequent_bitmap(phrases: DataFrame, size: int) -> Broadcast:
-    """Marks the buckets of all phrases of ``size`` words; 32 MB however many there are."""
+def _bitmap(places: DataFrame) -> Broadcast:
+    """Marks all values of ``place``; 32 MB however many there are."""
+    rows = places.groupBy(F.floor(F.col("place") / (8 * BITMAP_BYTES)).alias("row")) \
+        .agg(F.bitmap_construct_agg(F.col("place") % (8 * BITMAP_BYTES)).alias("bits"))
+    bitmap = np.zeros((1 << BITS) // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        bitmap[row["row"] * BITMAP_BYTES:(row["row"] + 1) * BITMAP_BYTES] = np.frombuffer(row["bits"], np.uint8)
+    return places.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def marked(bitmap: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    # bitmap_construct_agg fills each byte from its lowest bit.
+    return (bitmap[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+class _Words:
+    """The words of a batch of chunks, one after the other, and where phrases may start."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        lists = pc.split_pattern(batch["chunk"], " ")
+        lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.batch, self.words, ends = batch, lists.flatten(), np.cumsum(lengths)
+        self.chunk, place = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(self.words))
+        self.own = place - (ends - lengths)[self.chunk] < batch["words"].to_numpy(zero_copy_only=False)[self.chunk]
+        self.room = ends[self.chunk] - place
+
+    def starts(self, size: int) -> np.ndarray:
+        """Places at which a phrase of ``size`` words starts that belongs to its chunk."""
+        return self.own & (self.room >= size)
+
+    def spots(self, size: int) -> np.ndarray:
+        """Places in the bitmap of the phrases of ``size`` words from each word on."""
+        coded, langs = self.words.dictionary_encode(), self.batch["lang"].dictionary_encode()
+        hashes = text_hashes(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
+        langs = text_hashes(langs.dictionary)[langs.indices.to_numpy(zero_copy_only=False)][self.chunk]
+        return buckets(langs, [np.roll(hashes, -i) for i in range(size)])
+
+
+def _word_bitmap(words: DataFrame) -> Broadcast:
+    """Marks the given frequent words."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pc.split_pattern(batch["phrase"], " ").flatten()
-            hashes = text_hashes(words).reshape(-1, size)
-            found = buckets(text_hashes(batch["lang"]), [hashes[:, i] for i in range(size)])
+            found = buckets(text_hashes(batch["lang"]), [text_hashes(batch["phrase"])])
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["place"])
 
-    rows = (phrases.select("lang", "phrase").mapInArrow(places, "place long")
-            .groupBy(F.floor(F.col("place") / (8 * BITMAP_BYTES)).alias("row"))
-            .agg(F.bitmap_construct_agg(F.col("place") % (8 * BITMAP_BYTES)).alias("bits")))
-    bitmap = np.zeros((1 << BITS) // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        bitmap[row["row"] * BITMAP_BYTES:(row["row"] + 1) * BITMAP_BYTES] = np.frombuffer(row["bits"], np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(bitmap)
+    return _bitmap(words.select("lang", "phrase").mapInArrow(places, "place long"))
+
+
+def _pair_bitmap(chunks: DataFrame, least: int, frequent: Broadcast) -> Broadcast:
+    """Marks all pairs of frequent words that may occur ``least`` times.
+
+    Pairs are counted by their place in the bitmap, so a few bytes are moved for
+    each instead of its text.  Pairs that share a place share its count, which can
+    only let too many through.
+    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _Words(batch)
+            if not len(own.words):
+                continue
+            known = marked(frequent.value, own.spots(1))
+            at = np.flatnonzero(own.starts(2) & known & np.roll(known, -1))
+            found, which = np.unique(own.spots(2)[at].astype(np.int64), return_inverse=True)
+            counts = np.zeros(len(found), np.int64)
+            np.add.at(counts, which, batch["n"].to_numpy(zero_copy_only=False)[own.chunk[at]])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["place", "n"])
+
+    return _bitmap(chunks.select("lang", "chunk", "words", "n").mapInArrow(places, "place long, n long")
+                   .groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
-def _count(chunks: DataFrame, sizes: range, least: int, frequent: Broadcast | None = None, known: int = 0) -> DataFrame:
+def _count(chunks: DataFrame, sizes: range, least: int, pairs: Broadcast | None = None) -> DataFrame:
     """``lang, phrase, size, f`` of phrases of the given sizes that occur ``least`` times or more.
 
-    With ``frequent``, phrases count only where all their parts of ``known`` words are marked.
+    With ``pairs``, phrases count only where all their neighbouring words are marked as a pair.
     """
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = pc.split_pattern(batch["chunk"], " ")
-            words, lengths = lists.flatten(), pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-            ends = np.cumsum(lengths)
-            chunk = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.arange(len(words))
-            own = place - (ends - lengths)[chunk] < batch["words"].to_numpy(zero_copy_only=False)[chunk]
-            room = ends[chunk] - place
-            marked = None
-            if frequent is not None and len(words):
-                coded = words.dictionary_encode()
-                hashes = text_hashes(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
-                langs = batch["lang"].dictionary_encode()
-                langs = text_hashes(langs.dictionary)[langs.indices.to_numpy(zero_copy_only=False)][chunk]
-                spot = buckets(langs, [np.roll(hashes, -i) for i in range(known)])
-                # bitmap_construct_agg fills each byte from its lowest bit
-                marked = (frequent.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            own = _Words(batch)
+            known = marked(pairs.value, own.spots(2)) if pairs is not None and len(own.words) else None
             for size in sizes:
-                here = own & (room >= size)
-                if marked is not None:
-                    for i in range(size - known + 1):
-                        here &= np.roll(marked, -i)
+                here = own.starts(size)
+                for i in range(size - 1 if known is not None else 0):
+                    here &= np.roll(known, -i)
                 at = np.flatnonzero(here)
                 if not len(at):
                     continue
-                parts = [words.take(pa.array(at + i)) for i in range(size)]
+                parts = [own.words.take(pa.array(at + i)) for i in range(size)]
                 joined = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-                table = pa.table({"lang": batch["lang"].take(pa.array(chunk[at])), "phrase": joined,
-                                  "f": batch["n"].take(pa.array(chunk[at]))})
+                chunk = pa.array(own.chunk[at])
+                table = pa.table({"lang": batch["lang"].take(chunk), "phrase": joined, "f": batch["n"].take(chunk)})
                 table = table.group_by(["lang", "phrase"]).aggregate([("f", "sum")]).combine_chunks()
                 yield pa.RecordBatch.from_arrays(
                     [table["lang"].combine_chunks(), table["phrase"].combine_chunks(),
@@ -182,9 +220,8 @@ def _count(chunks: DataFrame, sizes: range, least: int, frequent: Broadcast | No
 def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, f`` of all phrases of one to five words that occur ``least`` times or more."""
     words = _count(chunks, range(1, 2), least).checkpoint()
-    pairs = _count(chunks, range(2, 3), least, _frequent_bitmap(words, 1), known=1).checkpoint()
-    longer = _count(chunks, range(3, LONGEST + 1), least, _frequent_bitmap(pairs, 2), known=2)
-    return words.unionByName(pairs).unionByName(longer).checkpoint()
+    pairs = _pair_bitmap(chunks, least, _word_bitmap(words))
+    return words.unionByName(_count(chunks, range(2, LONGEST + 1), least, pairs)).checkpoint()
 
 
 def _part(start: Column | int, length: Column | int) -> Column:
