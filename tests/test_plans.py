@@ -8,6 +8,7 @@ import pytest
 from marketlens.plans import common as C
 from marketlens.plans import ingest, quality, reports, sentiment, tables
 
+# btc_price_curve fits a small curve per run and end date in pandas; every other job is built-in expressions.
 JOBS = [(m, n) for m in (ingest, quality, reports, sentiment, tables)
         for n in dir(m) if not n.startswith("_") and callable(getattr(m, n))
         and getattr(getattr(m, n), "__module__", "") == m.__name__
@@ -15,7 +16,7 @@ JOBS = [(m, n) for m in (ingest, quality, reports, sentiment, tables)
                       "text_twin", "dated_books", "dated_spot", "refresh",
                       "table_counts", "derived_tables", "winner_classifier", "csv_stage_roundtrip",
                       "load_markets", "load_books", "load_spot", "daily_refresh",
-                      "build_order_levels", "build_price_tracker", "build_arbitrage")]
+                      "build_order_levels", "build_price_tracker", "build_arbitrage", "btc_price_curve")]
 
 
 def plan_text(df) -> str:
