@@ -326,8 +326,9 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      threshold: float = 0.8) -> DataFrame:
     """The rows whose documents :func:`near_groups` keeps, columns unchanged.
 
-    Rows that repeat the id of a kept document and rows without an id all stay.
+    Rows that repeat the id of a kept document and rows without an id all stay.  An
+    empty table gives an empty result; other columns may have any name.
     """
     lost = near_groups(docs, id_col, text_col, threshold).where("NOT kept").select(F.col("doc_id").alias("_lost"))
     lost = _written(lost.distinct(), f"{shared_dir(docs.sparkSession)}/near-copies-{uuid.uuid4().hex}")
-    return docs.join(lost, F.col(id_col) == F.col("_lost"), "left_anti")
+    return docs.join(lost, docs[id_col] == lost["_lost"], "left_anti")

@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from marketlens.llm.piece_cache import PieceCache
 
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
+# Column types for Spark and Arrow.
+IDS, TEXT = (ArrayType(IntegerType()), pa.list_(pa.int32())), (StringType(), pa.string())
 SLICE = 1 << 22  # bytes of text whose ids are held at a time, or one longer text
 
 
@@ -147,9 +150,21 @@ def encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
     return _loaded[key]
 
 
-def map_texts(docs: DataFrame, rank_file: str, row: Callable, columns: dict[str, pa.DataType], schema: str,
+def numbered(rows: DataFrame, keep: list[str], last: Column, added: dict[str, DataType]) -> tuple[DataFrame, StructType]:
+    """Some columns under plain numbers with ``last`` behind them, and the schema of the former with
+    ``added``.  Arrow needs distinct names, whatever the columns are called."""
+    out = StructType([StructField(str(i), rows.schema[c].dataType) for i, c in enumerate(keep)])
+    for name, kind in added.items():
+        out.add(f"new {name}", kind)
+    return rows.select(*[rows[f"`{c}`"].alias(str(i)) for i, c in enumerate(keep)], last.alias("last")), out
+
+
+def map_texts(docs: DataFrame, rank_file: str, row: Callable, columns: dict[str, tuple[DataType, pa.DataType]],
               keep: list[str], text_col: str, pattern: str) -> DataFrame:
-    """The ``keep`` columns with ``row(encoder, text)`` added for every text."""
+    """The ``keep`` columns with ``row(encoder, text)`` added for every text.
+
+    A kept column named like an added one is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # about 1 MB for 50,000 tokens
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,20 +179,24 @@ def map_texts(docs: DataFrame, rank_file: str, row: Callable, columns: dict[str,
         own = encoder(shared.value, pattern)
         for batch in parts(batches):
             made = [row(own, text or "") for text in batch.column(batch.num_columns - 1).to_pylist()]
-            arrays = [pa.array(column, kind) for column, kind in
+            arrays = [pa.array(column, kind) for column, (_, kind) in
                       zip(zip(*made, strict=True) if made else [[]] * len(columns), columns.values(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=[*keep, *columns])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=names)
 
-    text = docs[text_col].alias("_text")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return docs.select(*keep, text).mapInArrow(run, f"{fields}, {schema}")
+    keep = [c for c in keep if c.lower() not in {name.lower() for name in columns}]
+    rows, schema = numbered(docs, keep, docs[text_col], {name: kind for name, (kind, _) in columns.items()})
+    names = schema.names
+    return rows.mapInArrow(run, schema).toDF(*keep, *columns)
 
 
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "token_ids",
            pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The input rows with their token ids added; NULL and empty texts give an empty list."""
-    return map_texts(docs, rank_file, lambda own, text: (own.encode(text),), {ids_col: pa.list_(pa.int32())},
-                     f"`{ids_col}` array<int>", docs.columns, text_col, pattern)
+    """The input rows with their token ids added; NULL and empty texts give an empty list.
+
+    An empty table gives an empty result.  Other columns may have any name; one named
+    like the ids is replaced.
+    """
+    return map_texts(docs, rank_file, lambda own, text: (own.encode(text),), {ids_col: IDS}, docs.columns, text_col, pattern)
 
 
 def encode_checked(docs: DataFrame, rank_file: str, text_col: str = "text",
@@ -187,14 +206,15 @@ def encode_checked(docs: DataFrame, rank_file: str, text_col: str = "text",
         ids = own.encode(text)
         return ids, hashlib.sha256(own.decode(ids)).hexdigest()
 
-    return map_texts(docs, rank_file, row, {"token_ids": pa.list_(pa.int32()), "decoded_sha256": pa.string()},
-                     "token_ids array<int>, decoded_sha256 string", docs.columns, text_col, pattern)
+    return map_texts(docs, rank_file, row, {"token_ids": IDS, "decoded_sha256": TEXT}, docs.columns, text_col, pattern)
 
 
 def decode(rows: DataFrame, rank_file: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
-    """The input rows with the text of their token ids added; NULL ids give NULL."""
+    """The input rows with the text of their token ids in ``text_col``; NULL ids give NULL."""
     shared = rows.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-    names = [*rows.columns, text_col]
+    keep = [c for c in rows.columns if c.lower() != text_col.lower()]
+    ids, schema = numbered(rows, keep, rows[ids_col], {text_col: StringType()})
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
@@ -203,8 +223,7 @@ def decode(rows: DataFrame, rank_file: str, ids_col: str = "token_ids", text_col
                      for ids in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=names)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.select("*", rows[ids_col].alias("_ids")).mapInArrow(run, f"{fields}, `{text_col}` string")
+    return ids.mapInArrow(run, schema).toDF(*keep, text_col)
 
 
 def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -220,9 +239,8 @@ def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col
         return (len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
                 hashlib.sha256(own.decode(ids)).hexdigest())
 
-    return map_texts(docs, rank_file, digests,
-                     {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()},
-                     "n_tokens long, ids_sha256 string, decoded_sha256 string", [id_col], text_col, pattern)
+    return map_texts(docs, rank_file, digests, {"n_tokens": (LongType(), pa.int64()), "ids_sha256": TEXT, "decoded_sha256": TEXT},
+                     [id_col], text_col, pattern)
 
 
 def default_rank_file(folder: str | None = None) -> str:

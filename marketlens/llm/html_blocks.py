@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -81,7 +82,8 @@ def blocks(html: str) -> list[Block]:
     elements give no text; end tags may be missing or stray.
     """
     out: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = []
+    stack: list[tuple[str, frozenset[str], str]] = []  # open elements: tag, features inside, innermost block element
+    opened: Counter[str] = Counter()  # how many of each tag are in the stack, so that it is searched only with success
     around: frozenset[str] = frozenset()
     run, links, position = _Run(), 0, 0
 
@@ -91,13 +93,13 @@ def blocks(html: str) -> list[Block]:
             text = squeeze(unescape("".join(run.parts)))
             if text:
                 linked = len(squeeze(unescape("".join(run.links)))) / len(text) if run.links else 0.0
-                tag = next((t for t, _ in reversed(stack) if t in BLOCK_TAGS), "body")
-                out.append(Block(text, tag, around, min(linked, 1.0)))
+                out.append(Block(text, stack[-1][2] if stack else "body", around, min(linked, 1.0)))
             run = _Run()
 
     def cut(at: int) -> None:
         nonlocal around, links
-        links -= sum(t == "a" for t, _ in stack[at:])
+        links -= sum(element[0] == "a" for element in stack[at:])
+        opened.subtract(element[0] for element in stack[at:])
         del stack[at:]
         around = stack[-1][1] if stack else frozenset()
 
@@ -122,12 +124,11 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             run.parts.append(" ")
         if match["end"]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                cut(at)
+            if opened[tag]:
+                cut(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
         elif tag not in VOID_TAGS:
             ended = ENDED_BY.get(tag, set()) | ({"p"} if tag in BLOCK_TAGS else set())
-            for i in range(len(stack) - 1, -1, -1) if ended else ():
+            for i in range(len(stack) - 1, -1, -1) if any(opened[t] for t in ended) else ():
                 if stack[i][0] in ended:
                     cut(i)
                     if tag != "tr":
@@ -135,7 +136,8 @@ def blocks(html: str) -> list[Block]:
                 elif stack[i][0] in SHIELDS:
                     break
             around = surroundings(around, tag, match["attrs"])
-            stack.append((tag, around))
+            stack.append((tag, around, tag if tag in BLOCK_TAGS else stack[-1][2] if stack else "body"))
+            opened[tag] += 1
             links += tag == "a"
     run.parts.append(html[position:])
     close()

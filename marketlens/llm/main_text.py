@@ -18,7 +18,6 @@ from marketlens.llm.html_blocks import Block, blocks
 from marketlens.llm.page_layouts import MAIN, Layouts
 
 TRAINING_PAGES = 600
-SAMPLE_PAGES = 50
 MARKS = ("\ue000", "\ue001")  # private-use characters, by label
 WITHOUT_MARKS = {ord(mark): None for mark in MARKS}
 
@@ -127,17 +126,13 @@ def labelled_page(pieces: list[tuple[str, int | None]]) -> tuple[list[list[str]]
     return page, labels
 
 
-def train(pages: DataFrame | None = None, html_col: str = "html", seed: int = 1) -> ChainModel:
-    """A model fitted to 600 composed pages that use the words of 50 pages of the table.
+def train(seed: int = 1) -> ChainModel:
+    """A model fitted to 600 composed pages with known labels.
 
-    The pages with the smallest hashes are taken, so reruns give the same model.
+    Only the elements and the shape of texts are learned, so one model serves pages
+    of any language.
     """
-    words: set[str] = set()
-    if pages is not None:
-        sample = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL") \
-            .orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES)
-        words = {w.strip(".,") for row in sample.collect() for b in blocks(row.html[:100_000]) for w in b.text.split()}
-    layouts = Layouts(sorted(words - {""}), seed)
+    layouts = Layouts(seed)
     return fit([labelled_page(layouts.page()) for _ in range(TRAINING_PAGES)])
 
 

@@ -1,8 +1,7 @@
 """Labelled pages to train the main-text model on.
 
 Real pages come without labels, so layouts are composed from parts that sites
-commonly use, with the role of every part known, and filled with words of the
-pages at hand.
+commonly use, with the role of every part known, and filled with made-up words.
 """
 
 from __future__ import annotations
@@ -29,14 +28,17 @@ COMMENTS = ("section class=comments", "div id=comments", "ol class=commentlist",
 FORMS = ("form", "form class=search", "form id=login", "form class=signup", "div class=form", "fieldset")
 SHARING = ("div class=share", "div class=social", "ul class=sharing", "div class=byline-tools", "div class=toolbar")
 
+# Only their lengths matter.
+WORDS = ("a", "of", "the", "text", "words", "reader", "between", "paragraph")
+
 MAIN, OTHER = 1, 0
 
 
 class Layouts:
     """Composes pages as lists of ``(html, label)`` pieces; equal seeds give equal pages."""
 
-    def __init__(self, words: Sequence[str], seed: int = 1):
-        self.words, self.random = list(words) or ["text"], random.Random(seed)
+    def __init__(self, seed: int = 1, words: Sequence[str] = WORDS):
+        self.words, self.random = list(words), random.Random(seed)
 
     def text(self, least: int, most: int) -> str:
         rng, out = self.random, []

@@ -82,7 +82,7 @@ def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, corpus_dir, "pages")
-    texts = main_text.extract_main_text(pages.select("page_id", "url", "html"), main_text.train(pages))
+    texts = main_text.extract_main_text(pages.select("page_id", "url", "html"), main_text.train())
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

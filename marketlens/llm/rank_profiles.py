@@ -21,6 +21,7 @@ PROFILE_SIZE = 400
 CODE_BITS = 21  # a code point
 PIECE = 1 << 20  # characters ranked at once, so that a text of any length fits
 UNKNOWN = "und"
+GROUPS = 64  # in which a language's training texts are chosen before the final choice
 
 
 @lru_cache(maxsize=1)
@@ -97,13 +98,21 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", k
     """Profiles of all languages in ``lang_col``.
 
     Each language is learned from the whole texts of ``docs_per_language`` of its
-    rows at most, chosen by a hash of their key; rows without text or language are
-    left out.  Only the ``size`` best n-grams of each language reach the driver.
+    rows at most, those with the smallest hashes of key and text.  Repeated rows
+    count once; rows without text or language are left out.  Only the ``size`` best
+    n-grams of each language reach the driver.
     """
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("key"), F.xxhash64("text"))
-    sample = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(key_col).alias("key")) \
-        .where("text IS NOT NULL AND lang IS NOT NULL") \
-        .withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= docs_per_language)
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
+                           F.xxhash64(F.col(key_col), F.col(text_col)).alias("mark")) \
+        .where("text IS NOT NULL AND lang IS NOT NULL")
+    # The hashes alone tell which rows are chosen; a language's are first cut down in several groups.
+    marks = rows.select("lang", "mark").distinct()
+    for keys in (["lang", F.pmod("mark", F.lit(GROUPS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("mark"))
+        marks = marks.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
+    last = marks.groupBy("lang").agg(F.max("mark").alias("last"))
+    # One row per language, of which the driver gets far more below.
+    sample = rows.join(F.broadcast(last), "lang").where("mark <= last").dropDuplicates(["lang", "mark"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,12 +138,15 @@ def predict(docs: DataFrame, profiles: Profiles, text_col: str = "text",
 
     The whole text is read, whatever its length.  NULL, empty and letterless texts
     get ``und`` with score 0; equal distances go to the first language by name.
-    Only the text is looked at.
+    Only the text is looked at.  An empty table gives an empty result.  Other columns
+    may have any name; those named like the two new ones are replaced.
     """
     @F.pandas_udf("lang string, score double")
     def nearest(texts):
         import pandas as pd
         return pd.DataFrame([profiles.predict(t) for t in texts], columns=["lang", "score"])
 
-    found = docs.select("*", nearest(F.col(text_col)).alias("_nearest"))
-    return found.select(*docs.columns, F.col("_nearest.lang").alias(lang_col), F.col("_nearest.score").alias(score_col))
+    row = docs.select(F.struct("*").alias("row"))
+    found = row.select("row", nearest(F.col("row")[text_col]).alias("nearest"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in (lang_col.lower(), score_col.lower())]
+    return found.select(*kept, F.col("nearest.lang").alias(lang_col), F.col("nearest.score").alias(score_col))

@@ -94,12 +94,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         weights: tuple[float, ...] = (5, 2, 1), max_repeat: float = 3.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as :func:`mix_copies` takes it, columns unchanged.
 
-    Rows that repeat an id, source and size are taken equally often.
+    Rows that repeat an id, source and size are taken equally often.  An empty table
+    gives an empty mix; other columns may have any name.
     """
     copies = mix_copies(docs, id_col, text_col, source_col, weights, max_repeat, seed) \
         .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")) \
         .agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    sized = docs.withColumn("_words", word_count(F.col(text_col)))
-    joined = sized.join(copies, sized[id_col].eqNullSafe(F.col("_id"))
-                        & sized[source_col].eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    row = docs.select(F.struct("*").alias("row"))
+    sized = row.withColumn("_words", word_count(F.col("row")[text_col]))
+    joined = sized.join(copies, F.col("row")[id_col].eqNullSafe(F.col("_id"))
+                        & F.col("row")[source_col].eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

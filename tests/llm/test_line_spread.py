@@ -38,3 +38,12 @@ def test_empty_table_and_extra_columns(make_docs):
     docs = make_docs([]).selectExpr("*", "1 AS _n", "2 AS site")
     assert drop_shared_lines(docs).columns == [*docs.columns, "lines_removed"]
     assert drop_shared_lines(docs).count() == 0
+
+
+def test_long_documents_of_shared_lines_and_a_very_common_line(make_docs):
+    shared = "\n".join(f"line {i}" for i in range(20_000))
+    rows = [(i, f"{shared}\nown {i}\n" + "everywhere\n" * 50, None, f"s{i}") for i in range(12)]
+    rows += [(100 + i, "everywhere", None, "s1") for i in range(500)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_shared_lines(make_docs(rows)).collect()}
+    assert all(got[i] == (f"own {i}\n", 20_050) for i in range(12))
+    assert all(got[100 + i] == ("", 1) for i in range(500))

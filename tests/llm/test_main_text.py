@@ -34,7 +34,7 @@ def test_article_without_its_surroundings(model):
 
 
 def test_held_out_layouts(model):
-    pages = [mt.labelled_page(Layouts("some other words entirely for this".split(), seed=77 + i).page()) for i in range(150)]
+    pages = [mt.labelled_page(Layouts(77 + i, "some other words entirely for this".split()).page()) for i in range(150)]
     right = sum(a == b for page, labels in pages for a, b in zip(model.labels(page), labels, strict=True))
     assert right / sum(len(labels) for _, labels in pages) > 0.97
 
@@ -64,7 +64,7 @@ def test_rows(spark, model):
     got = mt.extract_main_text(pages, model)
     assert got.columns == ["page_id", "url", "text"]
     assert sorted((r.page_id, len(r.text)) for r in got.collect()) == sorted((i, len(model.extract(h))) for i, _, h, _ in rows)
-    assert mt.extract_main_text(pages.limit(0), mt.train(pages.limit(0))).count() == 0
+    assert mt.extract_main_text(pages.limit(0), model).count() == 0
 
 
 def test_quotes_hold_values_only_after_an_equals_sign():

@@ -61,3 +61,10 @@ def test_nothing_to_learn_from(make_docs):
     profiles = rp.learn(make_docs([(1, None, "en"), (2, "text", None)]))
     assert rp.predict(make_docs([(1, "text")]), profiles).first().lang_pred == "und"
     assert rp.predict(make_docs([]), profiles).count() == 0
+
+
+def test_a_much_repeated_row_is_learned_once(make_docs):
+    rows = [(i, sentence(RED, i), "red") for i in range(30)] + [(99, "zzz zzz zzz", "red")] * 300
+    once = rp.learn(make_docs(rows[:31]))
+    again = rp.learn(make_docs(rows))
+    assert again.grams.tolist() == once.grams.tolist() and again.places.tolist() == once.places.tolist()
