@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import bag_minhash, byte_bpe, content_sort, rank_profiles, source_mix
 from marketlens.session import shared_dir
@@ -21,9 +22,9 @@ MIN_LANGUAGE_SCORE = 0.2  # running text of a learned language scores above 0.35
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drops documents without letters and those that resemble none of the languages in ``lang``."""
     profiles = rank_profiles.learn(docs)
-    found = rank_profiles.predict(docs, profiles, lang_col="_lang", score_col="_score")
-    return found.where((found["_lang"] != rank_profiles.UNKNOWN) & (found["_score"] >= MIN_LANGUAGE_SCORE)) \
-        .select(*docs.columns)
+    found = rank_profiles.predict(docs.select("text", F.struct("*").alias("row")), profiles)
+    return found.where((F.col("lang_pred") != rank_profiles.UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)) \
+        .select("row.*")
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
