@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import blank_to_null, join_token_field, price_key
@@ -206,19 +206,17 @@ def books_since(snapshots: DataFrame, runs: int, tokens: DataFrame | None = None
         looked *= 4
 
 
-def normalize_books(snapshots: DataFrame) -> DataFrame:
-    """A bid row and an ask row with a price-to-size map for every successful response.
+def _timed_books(snapshots: DataFrame) -> DataFrame:
+    """Successful responses that have a time, their levels as landed."""
+    return (snapshots.where(F.col("status") == 200)
+            .select("token_id", F.col("market").alias("market_id"), "asset_id", book_seconds().alias("timestamp_unix"),
+                    "retrieve_time", "hash", "landed_at", "bids", "asks")
+            .where(F.col("timestamp_unix").isNotNull()))
 
-    ``timestamp_unix`` is the earliest level time of either side, else the book's
-    time, from ms to s rounded half to even; rows with neither are dropped.
-    """
-    parsed = (snapshots.where(F.col("status") == 200)
-              .select("token_id", F.col("market").alias("market_id"), "asset_id",
-                      book_seconds().alias("timestamp_unix"),
-                      "retrieve_time", "hash", "landed_at",
-                      _level_entries(F.col("bids")).alias("bid_entries"),
-                      _level_entries(F.col("asks")).alias("ask_entries"))
-              .where(F.col("timestamp_unix").isNotNull()))
+
+def _sides_with_maps(timed: DataFrame) -> DataFrame:
+    parsed = timed.select("*", _level_entries(F.col("bids")).alias("bid_entries"),
+                          _level_entries(F.col("asks")).alias("ask_entries"))
     sides = F.array(
         F.struct(F.lit("bid").alias("side"), _book_map(F.col("bid_entries")).alias("orderbook")),
         F.struct(F.lit("ask").alias("side"), _book_map(F.col("ask_entries")).alias("orderbook")))
@@ -226,6 +224,26 @@ def normalize_books(snapshots: DataFrame) -> DataFrame:
                          F.inline(sides), "hash", "landed_at")
 
 
+def normalize_books(snapshots: DataFrame) -> DataFrame:
+    """A bid row and an ask row with a price-to-size map for every successful response.
+
+    ``timestamp_unix`` is the earliest level time of either side, else the book's
+    time, from ms to s rounded half to even; rows with neither are dropped.
+    """
+    return _sides_with_maps(_timed_books(snapshots))
+
+
+def newest_books(snapshots: DataFrame) -> DataFrame:
+    """:func:`normalize_books` of only those responses that can win their key (see :func:`book_version`).
+
+    Price maps are built after the others have gone.  The rows stay dealt out by token
+    and time, so an upsert on the book key does not move them again.
+    """
+    newest = Window.partitionBy("token_id", "timestamp_unix").orderBy(F.struct("retrieve_time", "landed_at", "hash").desc())
+    ranked = _timed_books(snapshots).withColumn("_rank", F.rank().over(newest))
+    return _sides_with_maps(ranked.where("_rank = 1").drop("_rank"))
+
+
 def book_version() -> Column:
     """Greatest for the latest run, then the latest landing, then the greatest hash.
 

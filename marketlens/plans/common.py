@@ -63,7 +63,7 @@ def catalogue(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def books_full(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed books with ``landed_at`` kept for ordering later loads."""
-    return nz.load_books(nz.normalize_books(snapshots(spark, landing_dir)))
+    return nz.load_books(nz.newest_books(snapshots(spark, landing_dir)))
 
 
 def books(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def recent_books(spark: SparkSession, landing_dir: str, runs: int, paired: bool
     listed = catalogue(spark, landing_dir)
     tokens = bk.listed_tokens(listed.where(F.size("tokens") <= 2) if paired else listed)
     landed = nz.books_since(snapshots(spark, landing_dir), runs, tokens)
-    return nz.load_books(nz.normalize_books(landed)).select(*BOOK_COLUMNS)
+    return nz.load_books(nz.newest_books(landed)).select(*BOOK_COLUMNS)
 
 
 def quotes(spark: SparkSession, landing_dir: str, runs: int | None = None) -> DataFrame:

@@ -147,7 +147,7 @@ def store_books(store: TableStore, normalized: DataFrame, batch_id: int | None =
 def load_books(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed books table keyed by (token_id, timestamp_unix, side)."""
     store = C.warehouse(spark, landing_dir)
-    store_books(store, nz.normalize_books(C.snapshots(spark, landing_dir)))
+    store_books(store, nz.newest_books(C.snapshots(spark, landing_dir)))
     out = store.read("books")
     assert_unique_key(out, BOOK_KEY, "books")
     return out.select(*BOOK_COLUMNS)

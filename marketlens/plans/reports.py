@@ -52,7 +52,7 @@ def cross_market_arbitrage(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def liquidity_rewards(spark: SparkSession, landing_dir: str, as_of: int = AS_OF_DEFAULT) -> DataFrame:
     """Open markets that pay for resting orders and the shares that compete for each reward."""
-    newest = nz.load_books(nz.normalize_books(nz.books_since(C.snapshots(spark, landing_dir), runs=1)))
+    newest = nz.load_books(nz.newest_books(nz.books_since(C.snapshots(spark, landing_dir), runs=1)))
     return tr.liquidity_rewards(C.markets(spark, landing_dir, (*C.QUOTE_FIELDS, "rewards")), newest, as_of)
 
 
@@ -206,7 +206,7 @@ def winner_classifier_eval(spark: SparkSession, landing_dir: str, test_from: int
     entries, snapshots = C.entries(spark, landing_dir, C.RESULT_FIELDS), C.snapshots(spark, landing_dir)
 
     def series(landed: DataFrame) -> DataFrame:
-        return bk.book_time_series(nz.load_books(nz.normalize_books(landed)))
+        return bk.book_time_series(nz.load_books(nz.newest_books(landed)))
 
     training = cl.features_before_end(series(snapshots.where(F.col("retrieve_time") < test_from)),
                                       hi.resolutions(entries.where(F.col("fetched_at") < start)), HORIZONS).checkpoint()

@@ -87,7 +87,7 @@ def refresh(store: TableStore, entries: DataFrame, snapshots: DataFrame, depth:
     Rerunning with the same landings writes nothing.
     """
     store_markets(store, nz.type_markets(nz.storable_entries(entries)))
-    store_books(store, nz.normalize_books(snapshots))
+    store_books(store, nz.newest_books(snapshots))
     store_spot(store, nz.spot_batch(depth))
     for name, key in (("markets", MARKET_KEY), ("markets_raw", MARKET_KEY),
                       ("books", BOOK_KEY), ("books_raw", ["token_id", "timestamp_unix", "side"]),

@@ -54,7 +54,7 @@ def markets_handler(store: TableStore) -> Handler:
 
 def books_handler(store: TableStore) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_books(store, nz.normalize_books(batch), batch_id)
+        store_books(store, nz.newest_books(batch), batch_id)
     return handle
 
 
@@ -138,7 +138,7 @@ def derived_handler(store: TableStore, name: str, derive: Derivation) -> Handler
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = store.read_or_none("books")
-        news = newer_rows(current, dated_books(nz.normalize_books(batch)), BOOK_KEY, nz.book_version()) \
+        news = newer_rows(current, dated_books(nz.newest_books(batch)), BOOK_KEY, nz.book_version()) \
             .persist(StorageLevel.DISK_ONLY)
         merged = store.merge("books", news, BOOK_KEY, nz.book_version(), PARTITION_COLUMN)
         if merged:
