@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import DIGITS
@@ -26,6 +26,21 @@ def book_key_violations(normalized: DataFrame) -> DataFrame:
             .where((F.col("n") > 1) | key_null))
 
 
+def contested_snapshots(depth: DataFrame) -> DataFrame:
+    """Spot snapshots that can hold a level key twice: others share their pair and time, or a side repeats a price.
+
+    All other snapshots are alone with their keys, so their levels need not be unnested and counted.
+    """
+    def repeats(side: str) -> Column:
+        # Adding 0.0 makes both zeros one price.
+        prices = F.transform(side, lambda l: F.try_element_at(l, F.lit(1)).try_cast("double") + F.lit(0.0))
+        return F.coalesce(F.size(F.array_distinct(prices)) < F.size(prices), F.lit(False))
+
+    same_time = Window.partitionBy(F.upper(F.trim("currency_pair")), "retrieve_time")
+    return (depth.withColumn("_held", F.count(F.lit(1)).over(same_time))
+            .where((F.col("_held") > 1) | repeats("bids") | repeats("asks")).drop("_held"))
+
+
 def spot_key_violations(levels: DataFrame) -> DataFrame:
     """Spot level keys held by more than one level of distinct snapshots."""
     return (levels.withColumn("currency_pair", F.upper(F.trim("currency_pair")))

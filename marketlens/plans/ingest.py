@@ -75,7 +75,7 @@ def book_key_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def spot_key_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return au.spot_key_violations(ld.read_spot_depth(C.depth(spark, landing_dir)))
+    return au.spot_key_violations(ld.read_spot_depth(au.contested_snapshots(C.depth(spark, landing_dir))))
 
 
 def audit_bigint_range(spark: SparkSession, landing_dir: str) -> DataFrame:

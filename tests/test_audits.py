@@ -32,6 +32,23 @@ def test_spot_keys_held_by_several_snapshots(spark):
     assert {(pair, at, price, n) for pair, at, _, price, n in found} == {("BTCUSDC", DAY, 5.0, 2), ("BTCUSDC", DAY, 9.0, 2)}
 
 
+def test_only_contested_snapshots_are_unnested(spark):
+    def depth(pair, at, update, bids, asks=()):
+        return {"currency_pair": pair, "retrieve_time": at, "last_update_id": update, "bids": bids, "asks": list(asks),
+                "landed_at": ts(at)}
+    one = [["5.0", "1.0"], ["4.0", "1.0"]]
+    rows = [depth("BTCUSDC", DAY, 1, one), depth(" btcusdc", DAY, 2, one),           # one pair and time
+            depth("ETHUSDC", DAY, 3, one), depth("BTCUSDC", DAY + 1, 4, one),        # alone
+            depth("SOLUSDC", DAY, 5, one, [["7.0", "1.0"], ["7.00", "2.0"]]),         # one price in two forms
+            depth("SOLUSDC", DAY + 1, 6, [["0.0", "1.0"], ["-0.0", "2.0"]]),
+            depth("SOLUSDC", DAY + 2, 7, [["x", "1.0"], [None, "2.0"]]), depth("SOLUSDC", DAY + 3, 8, None)]
+    landed = spark.createDataFrame(rows, SPOT_DEPTH)
+    contested = au.contested_snapshots(landed)
+    assert sorted(r.last_update_id for r in contested.collect()) == [1, 2, 5, 6, 7]
+    every, few = (au.spot_key_violations(read_spot_depth(d)).collect() for d in (landed, contested))
+    assert sorted(map(str, every)) == sorted(map(str, few)) and len(few) == 5
+
+
 def test_calibration_by_last_mid(spark):
     tracker = spark.createDataFrame(
         [("q1", "a", 0.2, False, 1), ("q1", "a", 0.91, True, 2), ("q1", "b", 0.09, False, 2), ("q2", "c", 0.95, False, 2),
