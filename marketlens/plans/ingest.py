@@ -102,18 +102,21 @@ def text_twin(store: TableStore, name: str, typed: Staged, columns: list[str], p
     rows = store.read_staged(name, typed)
     kept = (partition_by,) if partition_by else ()
     return store.stage(f"{name}_raw", as_text(rows.select(*columns, *kept), renames, keep=kept), partition_by,
-                       None if typed.whole else typed.replaced)
+                       None if typed.whole else typed.replaced, grouped=True)
 
 
 def upsert_table(store: TableStore, name: str, batch: DataFrame, keys: list[str], version: Column,
                  columns: list[str], partition_by: str | None = None, renames: dict[str, str] | None = None,
                  batch_id: int | None = None) -> None:
-    """Upserts a batch into a typed table and its text twin; a batch without news writes nothing."""
+    """Upserts a batch into a typed table and its text twin; a batch without news writes nothing.
+
+    A first batch is written as it lies, so rows of one date should lie together.
+    """
     current = store.read_or_none(name)
     news = newer_rows(current, batch, keys, version)
     if current is not None:  # read several times below; a first load reads it once
         news = news.persist(StorageLevel.DISK_ONLY)
-    typed = store.merge(name, news, keys, version, partition_by)
+    typed = store.merge(name, news, keys, version, partition_by, grouped=True)
     if typed:
         store.commit({name: typed, f"{name}_raw": text_twin(store, name, typed, columns, partition_by, renames)},
                      batch_id)
@@ -147,7 +150,7 @@ def store_books(store: TableStore, normalized: DataFrame, batch_id: int | None =
 def load_books(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed books table keyed by (token_id, timestamp_unix, side)."""
     store = C.warehouse(spark, landing_dir)
-    store_books(store, nz.newest_books(C.snapshots(spark, landing_dir)))
+    store_books(store, nz.newest_books(C.snapshots(spark, landing_dir), by_time=True))
     out = store.read("books")
     assert_unique_key(out, BOOK_KEY, "books")
     return out.select(*BOOK_COLUMNS)
@@ -166,7 +169,7 @@ def store_spot(store: TableStore, batch: DataFrame, batch_id: int | None = None)
 def load_spot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed spot table keyed by (pair, snapshot time, side, price)."""
     store = C.warehouse(spark, landing_dir)
-    store_spot(store, nz.spot_batch(C.depth(spark, landing_dir)))
+    store_spot(store, nz.spot_batch(C.depth(spark, landing_dir), by_time=True))
     out = store.read("spot")
     assert_unique_key(out, SPOT_KEY, "spot")
     return out.select(*SPOT_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +21,34 @@ STORED_TABLES = ("markets_raw", "books_raw", "spot_raw", "markets", "books", "sp
                  "order_levels", "price_tracker", "arbitrage")
 
 
-def _by_date(df: DataFrame) -> DataFrame:
+def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date("retrieve_time"))
 
 
-def derived_tables(markets: DataFrame, books: DataFrame) -> dict[str, DataFrame]:
-    """The three derived tables of one markets and books state, ready to store."""
-    quotes = bk.token_run_quotes(markets, books)
+def _quotes_by_time(markets: DataFrame, books: DataFrame) -> DataFrame:
+    """Quotes in order of time: those of one date lie together, and those of a question and run in one partition."""
+    return bk.token_run_quotes(markets, books).repartitionByRange("retrieve_time", "question_id")
+
+
+def derived_tables(markets: DataFrame, books: DataFrame, quotes: DataFrame) -> dict[str, DataFrame]:
+    """The three derived tables of one markets and books state, grouped by date and ready to store.
+
+    ``quotes`` are those of that state, by time.  Books move to their date before they
+    are unnested, because each level repeats the text of its market.
+    """
+    listed = _dated(bk.listed_books(markets, books)).hint("rebalance", PARTITION_COLUMN)
     return {
-        "order_levels": _by_date(bk.order_levels(markets, books)),
-        "price_tracker": _by_date(bk.price_tracker(quotes)),
-        "arbitrage": _by_date(arb.build_arbitrage(arb.best_asks(quotes))),
+        "order_levels": _dated(bk.unnest_levels(listed)),
+        "price_tracker": _dated(bk.price_tracker(quotes)),
+        "arbitrage": _dated(arb.build_arbitrage(arb.best_asks(quotes))),
     }
 
 
 def _store_one(spark: SparkSession, landing_dir: str, name: str, columns: list[str]) -> DataFrame:
     store = C.warehouse(spark, landing_dir)
-    df = derived_tables(C.catalogue(spark, landing_dir), C.books(spark, landing_dir))[name]
-    return store.replace(name, df, PARTITION_COLUMN).select(*columns)
+    markets, books = C.catalogue(spark, landing_dir), C.books(spark, landing_dir)
+    df = derived_tables(markets, books, _quotes_by_time(markets, books))[name]
+    return store.replace(name, df, PARTITION_COLUMN, grouped=True).select(*columns)
 
 
 def build_order_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -87,8 +98,8 @@ def refresh(store: TableStore, entries: DataFrame, snapshots: DataFrame, depth:
     Rerunning with the same landings writes nothing.
     """
     store_markets(store, nz.type_markets(nz.storable_entries(entries)))
-    store_books(store, nz.newest_books(snapshots))
-    store_spot(store, nz.spot_batch(depth))
+    store_books(store, nz.newest_books(snapshots, by_time=True))
+    store_spot(store, nz.spot_batch(depth, by_time=True))
     for name, key in (("markets", MARKET_KEY), ("markets_raw", MARKET_KEY),
                       ("books", BOOK_KEY), ("books_raw", ["token_id", "timestamp_unix", "side"]),
                       ("spot", SPOT_KEY), ("spot_raw", SPOT_KEY)):
@@ -97,8 +108,12 @@ def refresh(store: TableStore, entries: DataFrame, snapshots: DataFrame, depth:
     names = ("order_levels", "price_tracker", "arbitrage")
     if all(store.last(name)[1] == state for name in names):
         return
-    tables = derived_tables(store.read("markets").select(*MARKET_COLUMNS), store.read("books").select(*BOOK_COLUMNS))
-    store.commit({name: store.stage(name, tables[name], PARTITION_COLUMN, built_from=state) for name in names})
+    markets, books = store.read("markets").select(*MARKET_COLUMNS), store.read("books").select(*BOOK_COLUMNS)
+    quotes = _quotes_by_time(markets, books).persist(StorageLevel.DISK_ONLY)  # two tables are built from them
+    tables = derived_tables(markets, books, quotes)
+    store.commit({name: store.stage(name, tables[name], PARTITION_COLUMN, built_from=state, grouped=True)
+                  for name in names})
+    quotes.unpersist()
 
 
 def table_counts(store: TableStore) -> DataFrame:

@@ -54,13 +54,13 @@ def markets_handler(store: TableStore) -> Handler:
 
 def books_handler(store: TableStore) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_books(store, nz.newest_books(batch), batch_id)
+        store_books(store, nz.newest_books(batch, by_time=True), batch_id)
     return handle
 
 
 def spot_handler(store: TableStore) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_spot(store, nz.spot_batch(batch), batch_id)
+        store_spot(store, nz.spot_batch(batch, by_time=True), batch_id)
     return handle
 
 

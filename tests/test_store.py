@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import books as bk
 from marketlens.operators import normalize as nz
-from marketlens.plans.ingest import store_books, store_markets
-from marketlens.plans.tables import refresh
-from marketlens.schemas import SPOT_DEPTH
+from marketlens.plans.ingest import dated_books, dated_spot, store_books, store_markets
+from marketlens.plans.tables import derived_tables, refresh
+from marketlens.schemas import BOOK_KEY, SPOT_DEPTH, SPOT_KEY
 from marketlens.sources.landing import market_entries
-from marketlens.sources.store import TableStore
-from tests.builders import book, books_df, market, pages_df
+from marketlens.sources.store import TableStore, assert_unique_key, newer_rows
+from tests.builders import book, books_df, market, pages_df, ts
 
 DAY = 86_400
 RUN = 1_795_000_000
@@ -56,3 +58,41 @@ def test_an_empty_table_keeps_its_columns(spark, scratch):
     assert not store.exists("markets")
     store_markets(store, nz.type_markets(market_entries(pages_df(spark, [(1, RUN, [market("q1")])]))))
     assert store.read("markets").select(F.col("question_id")).first()[0] == "q1"
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landed_rows_move_once_before_they_are_stored(spark):
+    books = dated_books(nz.newest_books(books_df(spark, [book("t1", RUN)]), by_time=True))
+    spot = dated_spot(nz.spot_batch(spark.createDataFrame([], SPOT_DEPTH), by_time=True))
+    for batch, key, version in ((books, BOOK_KEY, nz.book_version()), (spot, SPOT_KEY, nz.spot_version())):
+        plan = plan_of(newer_rows(None, batch, key, version))
+        assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+
+
+def test_spot_levels_of_one_date_lie_together(spark):
+    rows = [{"currency_pair": "BTCUSDC", "retrieve_time": RUN + i % 8 * DAY + i, "last_update_id": i, "landed_at": ts(RUN),
+             "bids": [["5.0", "1.0"]], "asks": [["6.0", "1.0"]]} for i in range(400)]
+    levels = dated_spot(nz.spot_batch(spark.createDataFrame(rows, SPOT_DEPTH).repartition(4), by_time=True))
+    places = levels.groupBy(F.spark_partition_id().alias("at")).agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
+    spans = sorted((r.first, r.last) for r in places.collect())
+    assert all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
+
+
+def test_books_move_to_their_date_before_they_are_unnested(spark):
+    markets = nz.load_markets(market_entries(pages_df(spark, [(1, RUN, [market("q1")])])))
+    books = nz.load_books(nz.newest_books(books_df(spark, [book("t1", RUN, asks=[("0.4", "1")])])))
+    plan = plan_of(derived_tables(markets, books, bk.token_run_quotes(markets, books))["order_levels"])
+    above, below = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    assert "explode(orderbook" in above and "explode(orderbook" not in below
+
+
+def test_repeated_and_missing_keys_are_refused(spark):
+    def rows(*keys):
+        return spark.createDataFrame(keys, "a string, b double")
+    assert_unique_key(rows(("x", 1.0), ("x", 2.0), ("y", 1.0)), ["a", "b"], "good")
+    for bad in (rows(("x", 1.0), ("y", 1.0), ("x", 1.0)), rows(("x", 1.0), ("x", None))):
+        with pytest.raises(ValueError, match="not unique"):
+            assert_unique_key(bad, ["a", "b"], "bad")
