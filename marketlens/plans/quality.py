@@ -64,7 +64,9 @@ def reconcile_loads(spark: SparkSession, landing_dir: str) -> DataFrame:
              "books": rc.book_fates(C.snapshots(spark, landing_dir)),
              "spot": rc.spot_fates(C.depth(spark, landing_dir))}
     store = C.warehouse(spark, landing_dir)
-    store.replace("quarantine", reduce(DataFrame.unionByName, [rc.quarantined(f, name) for name, f in fates.items()]), "table")
+    # Each task of the union holds rejected records of one table only.
+    store.replace("quarantine", reduce(DataFrame.unionByName, [rc.quarantined(f, name) for name, f in fates.items()]), "table",
+                  grouped=True)
     counts = store.replace("load_fates", reduce(DataFrame.unionByName, [rc.fate_counts(f, name) for name, f in fates.items()]))
     stored = {r["table"]: r["records"] for r in counts.where("outcome = 'stored'").collect()}  # three rows at most
     loads = {"markets": ingest.load_markets, "books": ingest.load_books, "spot": ingest.load_spot}
