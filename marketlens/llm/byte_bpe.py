@@ -32,6 +32,7 @@ WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 # Column types for Spark and Arrow.
 IDS, TEXT = (ArrayType(IntegerType()), pa.list_(pa.int32())), (StringType(), pa.string())
+PIECES = 250_000  # twice as many remembered pieces take about 150 MB
 SLICE = 1 << 22  # bytes of text whose ids are held at a time, or one longer text
 
 
@@ -86,7 +87,7 @@ class BytePairEncoder:
         # A lone surrogate has no UTF-8 form and becomes the replacement character.
         # Ids are kept as 32-bit integers, which take a third of the room of a tuple.
         self.pieces = PieceCache(lambda piece: np.array(self.encode_piece(
-            piece.encode("utf-8", "surrogatepass").decode("utf-8", "replace").encode()), np.int32).tobytes(), capacity=250_000)
+            piece.encode("utf-8", "surrogatepass").decode("utf-8", "replace").encode()), np.int32).tobytes(), capacity=PIECES)
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         ranks, queue = self.ranks, self.queue
@@ -160,10 +161,11 @@ def numbered(rows: DataFrame, keep: list[str], last: Column, added: dict[str, Da
 
 
 def map_texts(docs: DataFrame, rank_file: str, row: Callable, columns: dict[str, tuple[DataType, pa.DataType]],
-              keep: list[str], text_col: str, pattern: str) -> DataFrame:
+              keep: list[str], text_col: str, pattern: str, remembered: int = PIECES) -> DataFrame:
     """The ``keep`` columns with ``row(encoder, text)`` added for every text.
 
-    A kept column named like an added one is replaced.
+    A kept column named like an added one is replaced.  A process remembers the ids
+    of at most twice ``remembered`` pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # about 1 MB for 50,000 tokens
 
@@ -177,6 +179,7 @@ def map_texts(docs: DataFrame, rank_file: str, row: Callable, columns: dict[str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value, pattern)
+        own.pieces.capacity = remembered
         for batch in parts(batches):
             made = [row(own, text or "") for text in batch.column(batch.num_columns - 1).to_pylist()]
             arrays = [pa.array(column, kind) for column, (_, kind) in
@@ -201,12 +204,16 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str
 
 def encode_checked(docs: DataFrame, rank_file: str, text_col: str = "text",
                    pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The input rows with ``token_ids`` and ``decoded_sha256``, the digest of the bytes they decode to."""
+    """The input rows with ``token_ids`` and ``decoded_sha256``, the digest of the bytes they decode to.
+
+    Fewer pieces are remembered here: in a longer job, the processes also hold what earlier steps left.
+    """
     def row(own: BytePairEncoder, text: str) -> tuple[np.ndarray, str]:
         ids = own.encode(text)
         return ids, hashlib.sha256(own.decode(ids)).hexdigest()
 
-    return map_texts(docs, rank_file, row, {"token_ids": IDS, "decoded_sha256": TEXT}, docs.columns, text_col, pattern)
+    return map_texts(docs, rank_file, row, {"token_ids": IDS, "decoded_sha256": TEXT}, docs.columns, text_col, pattern,
+                     remembered=PIECES // 4)
 
 
 def decode(rows: DataFrame, rank_file: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
