@@ -2,7 +2,9 @@ import base64
 import hashlib
 import random
 
+import pyarrow as pa
 import tiktoken
+from pyspark.sql.types import LongType
 
 from marketlens.llm import byte_bpe
 
@@ -51,3 +53,12 @@ def test_encode_and_decode_keep_columns(make_docs):
     back = byte_bpe.decode(encoded.drop("text"), PATH).collect()
     assert {r.doc_id: r.text for r in back} == {**dict(enumerate(TEXTS)), 9: ""}
     assert byte_bpe.encode(make_docs([]), PATH).count() == 0
+
+
+def test_a_job_can_remember_fewer_pieces(make_docs):
+    def held(own, text):
+        own.encode(text)
+        return (len(own.pieces) + len(own.pieces.old),)
+    docs = make_docs([(1, " ".join(map(str, range(100))))])
+    found = byte_bpe.map_texts(docs, PATH, held, {"held": (LongType(), pa.int64())}, ["doc_id"], "text", r"\S+|\s+", remembered=7)
+    assert 7 <= found.first().held <= 14
