@@ -27,6 +27,28 @@ def test_encoder_equals_library_on_odd_and_random_texts():
         assert own.decode(ids) == text.encode()
 
 
+def test_encoder_equals_library_for_any_ranks():
+    rng, pattern = random.Random(3), r"\S+|\s+"
+    for _ in range(100):
+        tokens = list({"".join(rng.choices("abc", k=rng.randrange(2, 5))).encode() for _ in range(rng.randrange(2, 20))})
+        ranks = {token: i for i, token in enumerate([*(bytes([i]) for i in range(256)), *rng.sample(tokens, len(tokens))])}
+        own = byte_bpe.BytePairEncoder(ranks, pattern)
+        other = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        texts = [" ".join("".join(rng.choices("abc", k=rng.randrange(1, 30))) for _ in range(9)) for _ in range(5)]
+        own.encode_ahead(texts)
+        assert [own.encode(text).tolist() for text in texts] == [other.encode_ordinary(text) for text in texts]
+
+
+def test_pieces_of_all_texts_are_merged_together(monkeypatch):
+    own, turns = byte_bpe.BytePairEncoder({bytes([i]): i for i in range(256)} | {b"ab": 256, b"abab": 257}), []
+    take = own.queue.pop_all
+    monkeypatch.setattr(own.queue, "pop_all", lambda: turns.append(1) or take())
+    texts = ["ab" * n for n in range(3, 50)]
+    own.encode_ahead(texts)
+    assert [len(own.encode(text)) for text in texts] == [(n + 1) // 2 for n in range(3, 50)]
+    assert len(turns) == 3  # one for each rank and one that finds the queue empty
+
+
 def test_queue_gives_lowest_rank_then_leftmost():
     queue, rng = byte_bpe.RankQueue(50_000), random.Random(2)
     held = [(rng.randrange(50_000) if i % 2 else 7, i) for i in range(500)]
